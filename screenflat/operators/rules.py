@@ -404,3 +404,8 @@ def profile_rules(profile: str) -> tuple[FieldRule, ...]:
 def form_rules(form: int, profile: str = "current") -> tuple[FieldRule, ...]:
     """The rules of one form, in output order."""
     return tuple(r for r in profile_rules(profile) if r.forms is not None and form in r.forms)
+
+
+def coded_value_rules(profile: str = "current") -> tuple[FieldRule, ...]:
+    """Form-scoped rules that map answers to codes."""
+    return tuple(r for r in profile_rules(profile) if r.kind == CODED and r.answers and r.forms is not None)
