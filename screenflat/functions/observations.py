@@ -131,3 +131,9 @@ def legacy_leading_digits(packed: Column, concept: str, spark_type: str) -> Colu
     digits = F.regexp_extract(first, r"^[0-9]+", 0)
     number = F.when(digits == "", F.lit("0")).otherwise(digits)
     return F.when(packed.rlike(f"!!{concept}=[0-9]"), number.try_cast(spark_type))
+
+
+# The entry pattern for engines without look-ahead (DuckDB's RE2): it consumes
+# the separator after an entry instead of looking at it, which finds the same
+# entries when matches are taken left to right.
+ENTRY_REGEX_NO_LOOKAHEAD = r"(?s)!!([0-9]+=.*?)!!(?: ## |$)"

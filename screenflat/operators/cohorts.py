@@ -122,3 +122,50 @@ def backfill_slice(pending: DataFrame, n: int) -> DataFrame:
     ranked = global_row_number(pending.select("person_id"), "person_id", "rank")
     slice_no = F.ceil(F.col("rank") / n).cast("int")
     return ranked.select("person_id", "rank", slice_no.alias("slice_no"), (slice_no == 1).alias("in_slice"))
+
+
+# Reference SQL (DuckDB) over the source tables.
+TEST_PATIENTS_CTE = """
+tp AS (
+  SELECT person_id, CAST(count(*) AS INTEGER) AS n_flags FROM person_attribute
+  WHERE person_attribute_type_id = 28 AND voided = 0 AND lower(rtrim(value)) = 'true'
+  GROUP BY person_id
+)"""
+
+TEST_PATIENT_IDS_SQL = f"WITH {TEST_PATIENTS_CTE} SELECT person_id, n_flags FROM tp"
+
+SOURCE_HIGH_WATER_MARK_SQL = "SELECT max(max_date_created) AS high_water_mark FROM flat_obs"
+
+WATERMARK_CTE = """
+wm AS (
+  SELECT max(date_updated) AS watermark, count(*) AS n_runs FROM flat_log
+  WHERE lower(rtrim(table_name)) = 'flat_cervical_screening_v1.1'
+)"""
+
+LAST_SYNC_WATERMARK_SQL = f"WITH {WATERMARK_CTE} SELECT watermark, n_runs FROM wm"
+
+CHANGED_PATIENTS_SQL = f"""
+WITH {WATERMARK_CTE}, {TEST_PATIENTS_CTE},
+f AS (
+  SELECT patient_id AS person_id, 'encounter' AS feed, date_changed AS s FROM encounter
+  UNION ALL SELECT person_id, 'flat_lab_obs', max_date_created FROM flat_lab_obs
+  UNION ALL SELECT person_id, 'flat_obs', max_date_created FROM flat_obs
+  UNION ALL SELECT person_id, 'flat_orders', max_date_created FROM flat_orders
+  UNION ALL SELECT person_id, 'person_changed', date_changed FROM person
+  UNION ALL SELECT person_id, 'person_voided', date_voided FROM person
+)
+SELECT person_id, list_sort(list(DISTINCT feed)) AS feeds
+FROM f, wm
+WHERE (wm.watermark IS NULL OR f.s > wm.watermark)
+  AND person_id NOT IN (SELECT person_id FROM tp)
+GROUP BY person_id
+"""
+
+BACKFILL_SLICE_SQL = f"""
+WITH {TEST_PATIENTS_CTE},
+p AS (SELECT DISTINCT person_id FROM build_queue WHERE person_id NOT IN (SELECT person_id FROM tp)),
+r AS (SELECT person_id, row_number() OVER (ORDER BY person_id) AS rank FROM p)
+SELECT person_id, CAST(rank AS BIGINT) AS rank, CAST(ceil(rank / 500) AS INTEGER) AS slice_no,
+       ceil(rank / 500) = 1 AS in_slice
+FROM r
+"""

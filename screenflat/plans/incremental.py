@@ -210,3 +210,16 @@ def rows_written_since(flat: DataFrame, ts: dt.datetime) -> DataFrame:
     return flat.where(F.col("date_created") > F.lit(ts).cast("timestamp")).select(
         "encounter_id", "person_id", "date_created"
     )
+
+
+# Reference SQL (DuckDB) over the source tables.
+BACKDATED_ARRIVALS_SQL = """
+WITH wm AS (
+  SELECT max(date_updated) AS w FROM flat_log
+  WHERE lower(rtrim(table_name)) = 'flat_cervical_screening_v1.1'
+)
+SELECT DISTINCT encounter_id, person_id, encounter_type, encounter_datetime, max_date_created,
+       CAST(floor(date_diff('second', encounter_datetime, max_date_created) / 86400) AS INTEGER) AS lag_days
+FROM flat_obs, wm
+WHERE max_date_created > wm.w AND encounter_datetime <= wm.w
+"""

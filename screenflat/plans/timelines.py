@@ -105,3 +105,117 @@ def patient_age_as_of(person: DataFrame, as_of) -> DataFrame:
     from screenflat.functions.dates import age_on
 
     return person.select("person_id", "birthdate", age_on(F.col("birthdate"), as_of).alias("age"))
+
+
+# Reference SQL (DuckDB) over the source tables.
+FORM_ENCOUNTER_SCAN_SQL = """
+SELECT DISTINCT person_id, visit_id, encounter_id, encounter_datetime, encounter_type, location_id,
+       obs, obs_datetimes, true AS is_clinical, 10 AS sort_index
+FROM flat_obs WHERE encounter_type IN (69, 70, 147)
+"""
+
+LAB_TIMELINE_ROWS_SQL = """
+SELECT DISTINCT person_id, CAST(NULL AS BIGINT) AS visit_id, encounter_id, test_datetime AS encounter_datetime,
+       encounter_type, CAST(NULL AS INTEGER) AS location_id, obs, CAST(NULL AS VARCHAR) AS obs_datetimes,
+       false AS is_clinical, 1 AS sort_index
+FROM flat_lab_obs
+"""
+
+# The linked timeline: form and lab rows of non-test patients in timeline
+# order, with the return-to-clinic date of screening forms.
+_TIMELINE_CTE = r"""
+tp AS (
+  SELECT DISTINCT person_id FROM person_attribute
+  WHERE person_attribute_type_id = 28 AND voided = 0 AND lower(rtrim(value)) = 'true'
+),
+forms AS (
+  SELECT DISTINCT person_id, encounter_id, encounter_type, encounter_datetime, location_id, obs
+  FROM flat_obs WHERE encounter_type IN (69, 70, 147)
+),
+rows AS (
+  SELECT person_id, encounter_id, encounter_type, encounter_datetime, location_id, true AS is_clinical,
+         10 AS sort_index,
+         CASE WHEN encounter_type = 69 THEN list_transform(list_filter(
+              regexp_extract_all(obs, '(?s)!!([0-9]+=.*?)!!(?: ## |$)', 1),
+              lambda x: starts_with(x, '5096=')), lambda x: substr(x, 6))[1] END AS rtc_text
+  FROM forms
+  UNION ALL
+  SELECT DISTINCT person_id, encounter_id, encounter_type, test_datetime, CAST(NULL AS INTEGER), false, 1,
+         CAST(NULL AS VARCHAR)
+  FROM flat_lab_obs
+),
+t AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(rtc_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+              THEN TRY_CAST(rtc_text AS TIMESTAMP) END AS rtc,
+         CAST(row_number() OVER w AS INTEGER) AS seq,
+         CAST(count(*) OVER (PARTITION BY person_id) AS INTEGER) AS n_rows
+  FROM rows WHERE person_id NOT IN (SELECT person_id FROM tp)
+  WINDOW w AS (PARTITION BY person_id
+               ORDER BY CAST(encounter_datetime AS DATE), sort_index, encounter_datetime, encounter_id)
+),
+c AS (
+  SELECT *, CASE WHEN is_clinical THEN {'t': encounter_datetime, 'loc': location_id, 'rtc': rtc} END AS clin
+  FROM t
+)"""
+
+PATIENT_TIMELINE_ORDER_SQL = f"""
+WITH {_TIMELINE_CTE}
+SELECT person_id, encounter_id, encounter_type, encounter_datetime, is_clinical, seq, n_rows FROM t
+"""
+
+ENCOUNTER_NEIGHBOUR_LINKS_SQL = f"""
+WITH {_TIMELINE_CTE}
+SELECT person_id, encounter_id, seq,
+       lag(encounter_datetime) OVER w AS prev_encounter_datetime,
+       lag(encounter_type) OVER w AS prev_encounter_type,
+       lead(encounter_datetime) OVER w AS next_encounter_datetime,
+       lead(encounter_type) OVER w AS next_encounter_type
+FROM t WINDOW w AS (PARTITION BY person_id ORDER BY seq)
+"""
+
+CLINICAL_NEIGHBOUR_LINKS_SQL = f"""
+WITH {_TIMELINE_CTE},
+l AS (
+  SELECT person_id, encounter_id, seq,
+         last_value(clin IGNORE NULLS) OVER (PARTITION BY person_id ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p,
+         first_value(clin IGNORE NULLS) OVER (PARTITION BY person_id ORDER BY seq
+             ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS n
+  FROM c
+)
+SELECT person_id, encounter_id, seq,
+       p.t AS prev_clinical_datetime, p.loc AS prev_clinical_location_id, p.rtc AS prev_clinical_rtc_date,
+       n.t AS next_clinical_datetime, n.loc AS next_clinical_location_id, n.rtc AS next_clinical_rtc_date
+FROM l
+"""
+
+CLINICAL_CONTEXT_CARRY_FORWARD_SQL = f"""
+WITH {_TIMELINE_CTE},
+l AS (
+  SELECT person_id, encounter_id, seq, is_clinical,
+         last_value(clin IGNORE NULLS) OVER (PARTITION BY person_id ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k
+  FROM c
+)
+SELECT person_id, encounter_id, seq, is_clinical,
+       k.t AS clinical_datetime, k.loc AS clinical_location_id, k.rtc AS clinical_rtc_date
+FROM l
+"""
+
+PATIENT_AGE_AS_OF_SQL = """
+WITH m AS (
+  SELECT person_id, birthdate,
+         CASE WHEN birthdate <= DATE '2024-06-30'
+              THEN 12 * (2024 - year(birthdate)) + (6 - month(birthdate))
+                   - CASE WHEN 30 < day(birthdate) THEN 1 ELSE 0 END
+              ELSE -(12 * (year(birthdate) - 2024) + (month(birthdate) - 6)
+                     - CASE WHEN day(birthdate) < 30 THEN 1 ELSE 0 END) END AS months
+  FROM person
+)
+SELECT person_id, birthdate,
+       CAST(CASE WHEN birthdate IS NULL THEN NULL
+                 WHEN trunc(months / 12) > 0 THEN trunc(months / 12)
+                 ELSE round(round(CAST(months AS DECIMAL(12, 0)) / 12, 2), 0) END AS INTEGER) AS age
+FROM m
+"""
