@@ -34,12 +34,12 @@ def test_patient_ids(person_attribute: DataFrame) -> DataFrame:
 def exclude_test_patients(df: DataFrame, person_attribute: DataFrame, key: str = "person_id") -> DataFrame:
     """Drop the rows of test patients (an anti join on the patient id)."""
     test_ids = test_patient_ids(person_attribute).select(F.col("person_id").alias(key))
-    return df.join(test_ids, key, "left_anti")
+    return df.join(test_ids, key, "left_anti").select(*df.columns)
 
 
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:
     """Keep the rows of the cohort's patients (a semi join)."""
-    return df.join(cohort.select("person_id"), "person_id", "left_semi")
+    return df.join(cohort.select("person_id"), "person_id", "left_semi").select(*df.columns)
 
 
 def source_high_water_mark(flat_obs: DataFrame) -> DataFrame:

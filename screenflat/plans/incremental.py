@@ -37,13 +37,13 @@ RUN_LOG_SCHEMA = SOURCE_SCHEMAS["flat_log"]
 
 def delete_patient_rows(target: DataFrame, cohort: DataFrame) -> DataFrame:
     """All target rows except those of the cohort's patients."""
-    return target.join(cohort.select("person_id"), "person_id", "left_anti")
+    return target.join(cohort.select("person_id"), "person_id", "left_anti").select(*target.columns)
 
 
 def upsert_encounters(target: DataFrame, rows: DataFrame) -> DataFrame:
     """Target rows replaced by ``rows`` on ``encounter_id``; an encounter that
     moved to another patient ends up once, under its new patient."""
-    kept = target.join(rows.select("encounter_id"), "encounter_id", "left_anti")
+    kept = target.join(rows.select("encounter_id"), "encounter_id", "left_anti").select(*target.columns)
     return kept.unionByName(rows)
 
 
