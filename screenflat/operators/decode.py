@@ -38,71 +38,142 @@ ENTRIES = "_entries"
 TIME_ENTRIES = "_time_entries"
 
 
-def typed_first(values: Column, spark_type: str) -> Column:
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def values_sql(source: str, concept: str) -> str:
+    """SQL for all values of ``concept`` in the entry list column ``source``."""
+    prefix = f"{concept}="
+    return (
+        f"transform(filter({source}, e -> startswith(e, {sql_text(prefix)})), "
+        f"e -> substring(e, {len(prefix) + 1}))"
+    )
+
+
+def datetime_sql(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE {sql_text(ob.DATETIME_REGEX)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+
+
+def number_sql(text: str) -> str:
+    regex = sql_text(ob.NUMBER_REGEX)
+    return f"CASE WHEN {text} RLIKE {regex} THEN try_cast(regexp_extract({text}, {regex}, 1) AS DECIMAL(38,10)) END"
+
+
+def typed_first_sql(values: str, spark_type: str) -> str:
     """Coerce a concept's values to a column type.
 
     Text joins every value; numbers and dates read the first value and give
     NULL when it does not parse or does not fit the type.
     """
     if spark_type == STR:
-        return ob.joined_values(values)
-    value = ob.first_value(values)
+        return f"CASE WHEN size({values}) > 0 THEN array_join({values}, {sql_text(ob.VALUE_SEPARATOR)}) END"
+    first = f"get({values}, 0)"
     if spark_type == DT:
-        return ob.parse_datetime(value)
+        return datetime_sql(first)
     if spark_type == FLOAT:
-        return ob.parse_number(value).cast(FLOAT)
+        return f"CAST({number_sql(first)} AS FLOAT)"
     low, high = INTEGER_RANGES[spark_type]
-    return ob.rounded_integer(value, low, high, spark_type)
+    rounded = f"round({number_sql(first)}, 0)"
+    return f"CASE WHEN {rounded} BETWEEN {low} AND {high} THEN CAST({rounded} AS {spark_type}) END"
 
 
-def coded_value(rule: FieldRule, entries: Column) -> Column:
-    """The code of the first answer rule that matches, else NULL."""
-    chain = None
+def coded_sql(rule: FieldRule, values: str) -> str:
+    """The code of the first answer rule that matches the concept's values."""
+    branches = []
     for answer, code in rule.answers:
         if rule.prefix_match:
-            cond = ob.has_answer_prefix(entries, rule.concept, answer)
+            cond = f"exists({values}, e -> startswith(e, {sql_text(answer)}))"
         else:
-            cond = ob.has_answer(entries, rule.concept, answer)
-        chain = F.when(cond, F.lit(code)) if chain is None else chain.when(cond, F.lit(code))
-    return chain.cast(rule.type)
+            cond = f"array_contains({values}, {sql_text(answer)})"
+        branches.append(f"WHEN {cond} THEN {code}")
+    return f"CAST(CASE {' '.join(branches)} END AS {rule.type})"
+
+
+def legacy_first_sql(concept: str) -> str:
+    marker = sql_text(f"!!{concept}=")
+    cut = f"substring_index(substring(obs, locate({marker}, obs)), {sql_text(ob.VALUE_SEPARATOR)}, 1)"
+    return f"CASE WHEN contains(obs, {marker}) THEN replace(replace({cut}, {marker}, ''), '!!', '') END"
+
+
+def legacy_digits_sql(concept: str, spark_type: str) -> str:
+    digits = f"regexp_extract({legacy_first_sql(concept)}, '^[0-9]+', 0)"
+    number = f"CASE WHEN {digits} = '' THEN '0' ELSE {digits} END"
+    return f"CASE WHEN obs RLIKE {sql_text('!!' + concept + '=[0-9]')} THEN try_cast({number} AS {spark_type}) END"
+
+
+def _values_col(concept: str) -> str:
+    return f"_v_{concept}"
+
+
+def _times_col(concept: str) -> str:
+    return f"_t_{concept}"
 
 
-def field_column(
-    rule: FieldRule,
-    entries: Column,
-    time_entries: Column,
-    obs: Column,
-    form: Column,
-) -> Column:
-    """One decoded field as a column expression, named after the rule."""
+def field_sql(rule: FieldRule, staged: bool = False) -> str:
+    """SQL for one decoded field, named after the rule.
+
+    The expression reads ``encounter_type``, ``obs`` and the entry lists
+    ``_entries`` / ``_time_entries``; when ``staged`` it reads each concept's
+    values from the ``_v_<concept>`` / ``_t_<concept>`` columns instead.
+    """
+
+    def values_of(concept: str) -> str:
+        return _values_col(concept) if staged else values_sql(ENTRIES, concept)
+
+    def times_of(concept: str) -> str:
+        return _times_col(concept) if staged else values_sql(TIME_ENTRIES, concept)
+
+    name = f"`{rule.column}`"
     if rule.kind == ALWAYS_NULL:
-        return F.lit(None).cast(rule.type).alias(rule.column)
-    applies = form.isin(list(rule.forms)) if rule.forms is not None else F.lit(True)
+        return f"CAST(NULL AS {rule.type}) AS {name}"
+    conds = []
+    if rule.forms is not None:
+        conds.append(f"encounter_type IN ({', '.join(str(f) for f in rule.forms)})")
     read = rule.read_concept or rule.concept
     if rule.when_answer is not None:
-        present = ob.has_answer(entries, rule.concept, rule.when_answer)
-    elif rule.read_concept is not None:
-        present = ob.has_concept(entries, rule.concept)
-    else:
-        present = None
+        conds.append(f"array_contains({values_of(rule.concept)}, {sql_text(rule.when_answer)})")
+    elif rule.read_concept is not None or rule.kind == TIMES:
+        # The time (or the other concept) is only read when the concept is present.
+        conds.append(f"size({values_of(rule.concept)}) > 0")
     if rule.kind == CODED:
-        value = coded_value(rule, entries)
+        value = coded_sql(rule, values_of(rule.concept))
     elif rule.kind == VALUES:
-        value = typed_first(ob.concept_values(entries, read), rule.type)
+        value = typed_first_sql(values_of(read), rule.type)
     elif rule.kind == TIMES:
-        value = ob.parse_datetime(ob.first_value(ob.concept_values(time_entries, read)))
-        # The time is only read when the concept is present in the observations.
-        if present is None:
-            present = ob.has_concept(entries, rule.concept)
+        value = datetime_sql(f"get({times_of(read)}, 0)")
     elif rule.kind == FIRST:
-        text = ob.legacy_first_value(obs, rule.concept)
-        value = ob.parse_datetime(text) if rule.type == DT else text
+        text = legacy_first_sql(rule.concept)
+        value = datetime_sql(text) if rule.type == DT else text
     elif rule.kind == DIGITS:
-        value = ob.legacy_leading_digits(obs, rule.concept, rule.type)
+        value = legacy_digits_sql(rule.concept, rule.type)
     else:
         raise ValueError(f"unknown field kind {rule.kind!r}")
-    cond = applies if present is None else applies & present
-    return F.when(cond, value).cast(rule.type).alias(rule.column)
+    if conds:
+        value = f"CASE WHEN {' AND '.join(conds)} THEN {value} END"
+    return f"CAST({value} AS {rule.type}) AS {name}"
+
+
+def field_column(rule: FieldRule, staged: bool = False) -> Column:
+    """One decoded field as a column expression (see ``field_sql``)."""
+    return F.expr(field_sql(rule, staged))
+
+
+def coded_value(rule: FieldRule, values: Column) -> Column:
+    """The code of the first answer rule that matches the given values."""
+    chain = None
+    for answer, code in rule.answers:
+        cond = F.exists(values, _starts_with(answer)) if rule.prefix_match else F.array_contains(values, answer)
+        chain = F.when(cond, F.lit(code)) if chain is None else chain.when(cond, F.lit(code))
+    return chain.cast(rule.type)
+
+
+def _starts_with(prefix: str):
+    def test(value: Column) -> Column:
+        return value.startswith(prefix)
+
+    return test
 
 
 def with_entries(df: DataFrame) -> DataFrame:
@@ -120,17 +191,52 @@ def decode_fields(
     rules: Iterable[FieldRule] | str = "current",
     keep: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Decode a profile's fields (or the given rules) in one projection.
+    """Decode a profile's fields (or the given rules).
 
     ``df`` needs ``encounter_type``, ``obs`` and ``obs_datetimes``.  The result
     holds the ``keep`` columns (default: every input column except the packed
     strings) followed by one column per rule.
+
+    Three narrow projections, fused into one code-generated stage: the packed
+    strings are parsed into entry lists once, each concept's values are pulled
+    out once (only on the forms that read them), and the fields are typed from
+    those columns, so no per-field work is repeated.
     """
     rule_list = profile_rules(rules) if isinstance(rules, str) else tuple(rules)
     if keep is None:
         keep = [c for c in df.columns if c not in ("obs", "obs_datetimes")]
+    keep = list(keep)
     parsed = with_entries(df)
-    entries, time_entries = F.col(ENTRIES), F.col(TIME_ENTRIES)
-    obs, form = F.col("obs"), F.col("encounter_type")
-    fields = [field_column(r, entries, time_entries, obs, form) for r in rule_list]
-    return parsed.select(*[F.col(c) for c in keep], *fields)
+
+    # Which forms read each concept's values and times.
+    value_forms: dict[str, set] = {}
+    time_forms: dict[str, set] = {}
+    for r in rule_list:
+        forms = set(r.forms) if r.forms is not None else None
+        reads = []
+        if r.kind in (VALUES, CODED):
+            reads.append((value_forms, r.read_concept or r.concept))
+        if r.kind == TIMES:
+            reads.append((time_forms, r.read_concept or r.concept))
+        if r.kind == TIMES or r.read_concept or r.when_answer:
+            reads.append((value_forms, r.concept))
+        for table, concept in reads:
+            if concept in table and (table[concept] is None or forms is None):
+                table[concept] = None
+            else:
+                table[concept] = (table.get(concept) or set()) | forms if forms is not None else None
+
+    def scoped(values: str, forms) -> str:
+        if forms is None:
+            return values
+        return f"CASE WHEN encounter_type IN ({', '.join(str(f) for f in sorted(forms))}) THEN {values} END"
+
+    extracted = parsed.selectExpr(
+        *[f"`{c}`" for c in keep if c not in ("encounter_type", "obs")],
+        "encounter_type",
+        "obs",
+        ENTRIES,
+        *[f"{scoped(values_sql(ENTRIES, c), f)} AS {_values_col(c)}" for c, f in value_forms.items()],
+        *[f"{scoped(values_sql(TIME_ENTRIES, c), f)} AS {_times_col(c)}" for c, f in time_forms.items()],
+    )
+    return extracted.selectExpr(*[f"`{c}`" for c in keep], *[field_sql(r, staged=True) for r in rule_list])

@@ -220,8 +220,10 @@ def link_timeline(
     hot_rows = hot_patients(timeline, split_rows).collect()  # bounded: N / split_rows
     hot = timeline.sparkSession.createDataFrame(hot_rows, _HOT_SCHEMA) if hot_rows else None
     rows = _with_buckets(rows, hot)
-    # One exchange on (patient, bucket); every window below shares it and its sort.
-    rows = rows.repartition("person_id", "_bucket")
+    # Every window below has the same partitioning and order, so Spark plans one
+    # exchange on (patient, bucket) and one sort for all of them.  With no hot
+    # patient the bucket is a constant and the exchange is on the patient alone,
+    # which later joins on the patient reuse.
 
     if drop_duplicate_rows:
         prev_key = _window_sql("lag(struct(encounter_id, sort_index))")

@@ -33,7 +33,7 @@ from screenflat.operators.timeline import (
     scan_lab_events,
     union_timeline,
 )
-from screenflat.sources.tables import Sources
+from screenflat.sources.tables import Sources, spread_for_cpu_work
 
 LINK_SUFFIX = "_cervical_cancer_screening"
 
@@ -95,7 +95,7 @@ def linked_timeline(
     if cohort is not None:
         forms = restrict_to_cohort(forms, cohort)
         labs = restrict_to_cohort(labs, cohort)
-    decoded = decode_fields(forms, profile)
+    decoded = decode_fields(spread_for_cpu_work(forms), profile)
     timeline = union_timeline(decoded, labs)
     return link_timeline(timeline, rtc_col=RTC_COLUMN[profile], split_rows=split_rows)
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenflat.operators.decode import ENTRIES, TIME_ENTRIES, field_column, with_entries
+from screenflat.operators.decode import field_column, with_entries
 from screenflat.operators.rules import CODED, PROFILES, PROGRAMME_FORMS
 from screenflat.plans.observations import distinct_encounters
 
@@ -40,7 +40,6 @@ def profile_code_comparison(flat_obs: DataFrame) -> DataFrame:
     rows = with_entries(
         distinct_encounters(flat_obs, PROGRAMME_FORMS).select("encounter_id", "encounter_type", "obs", "obs_datetimes")
     )
-    e, t, obs, form = F.col(ENTRIES), F.col(TIME_ENTRIES), F.col("obs"), F.col("encounter_type")
     by_name = {p: {r.column: r for r in PROFILES[p]} for p in PROFILE_ORDER}
     triples = []
     for name in shared_coded_fields():
@@ -50,7 +49,7 @@ def profile_code_comparison(flat_obs: DataFrame) -> DataFrame:
             if rule is None:
                 values.append(F.lit(None).cast("string"))
             else:
-                values.append(field_column(rule, e, t, obs, form).cast("string"))
+                values.append(field_column(rule).cast("string"))
         triples.append(
             F.struct(
                 F.lit(name).alias("field"),
