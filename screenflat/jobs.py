@@ -42,6 +42,36 @@ def flatten_screening_encounters(spark: SparkSession, root: str, profile: str =
     return flatten_encounters(load_sources(spark, root), profile, as_of=AS_OF, run_ts=RUN_TS)
 
 
+def legacy_flat_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """The flat table under the first version's rules (74 columns)."""
+    return flatten_screening_encounters(spark, root, "legacy")
+
+
+def form_scoped_flat_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """The flat table under the form-scoped shadow rules (88 columns)."""
+    return flatten_screening_encounters(spark, root, "form_scoped")
+
+
+def stream_sync_flat_table(spark: SparkSession, root: str, watermark: dt.datetime = SYNC_CUTOFF) -> DataFrame:
+    """Publish the table as it stood at ``watermark``, then let a stream of
+    changed patient ids (the patients changed after it, landing as files)
+    refresh it snapshot by snapshot; return the latest snapshot."""
+    from screenflat.streaming import sync
+
+    s = load_sources(spark, root)
+    run = new_run_dir(spark, "stream_sync_flat_table")
+    table_dir, landing = os.path.join(run, "flat"), os.path.join(run, "changes")
+    base = flatten_encounters(versions.primary_sources_as_of(s, watermark), as_of=AS_OF, run_ts=watermark)
+    base.write.parquet(os.path.join(table_dir, sync.BASE_SNAPSHOT))
+    changed = co.changed_patients(
+        watermark, s.encounter, s.flat_obs, s.flat_lab_obs, s.flat_orders, s.person, s.person_attribute
+    )
+    changed.select("person_id").write.parquet(landing)
+    changes = spark.readStream.schema("person_id bigint").parquet(landing)
+    sync.start_stream_sync(spark, changes, s, table_dir, os.path.join(run, "checkpoint"), as_of=AS_OF).awaitTermination()
+    return spark.read.parquet(sync.latest_snapshot(spark, table_dir))
+
+
 # --- observations -------------------------------------------------------------
 
 

@@ -74,13 +74,15 @@ def changed_patients(
     flat_orders: DataFrame,
     person: DataFrame,
     person_attribute: DataFrame,
+    pending: DataFrame | None = None,
 ) -> DataFrame:
     """Patients with a change strictly after ``watermark``, from six feeds.
 
     The watermark is a literal, so each feed's predicate reaches its Parquet
     scan and skips row groups whose stamps are all older.  With no watermark
     every patient appearing in any feed counts.  Test patients are removed.
-    ``feeds`` lists the feeds that fired, sorted.
+    ``feeds`` lists the feeds that fired, sorted.  Patients still ``pending``
+    from an earlier run are kept, with the feed name ``pending``.
     """
 
     def feed(df: DataFrame, id_col: str, stamp: str, name: str) -> DataFrame:
@@ -95,6 +97,8 @@ def changed_patients(
         feed(person, "person_id", "date_changed", "person_changed"),
         feed(person, "person_id", "date_voided", "person_voided"),
     ]
+    if pending is not None:
+        feeds.append(pending.select("person_id", F.lit("pending").alias("feed")))
     union = feeds[0]
     for f in feeds[1:]:
         union = union.unionByName(f)

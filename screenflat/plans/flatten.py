@@ -28,6 +28,7 @@ from screenflat.operators.decode import decode_fields
 from screenflat.operators.rules import RTC_COLUMN, profile_rules
 from screenflat.operators.timeline import (
     DEFAULT_SPLIT_ROWS,
+    attach_location,
     link_timeline,
     scan_form_encounters,
     scan_lab_events,
@@ -118,10 +119,7 @@ def flatten_encounters(
     forms = linked.where(F.col("is_clinical"))
     people = eligible_people(sources.person, sources.person_attribute, as_of)
     with_people = forms.join(people, "person_id", "inner")
-    # A small dimension; Spark broadcasts it when its size is under the
-    # broadcast threshold, and joins by shuffle otherwise.
-    locations = sources.clinic_location.select("location_id", F.col("uuid").alias("location_uuid"))
-    placed = with_people.join(locations, "location_id", "inner")
+    placed = attach_location(with_people, sources.clinic_location)
     return conform_flat_schema(placed, profile, run_ts)
 
 
