@@ -17,8 +17,10 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder.  The folder is also registered as the checkpoint
     directory of the Spark context, so ``DataFrame.checkpoint`` writes there.
     """
-    path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_SETTING, None
+    path = (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
     )
     if not path:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
