@@ -102,10 +102,9 @@ def changed_patients(
     union = feeds[0]
     for f in feeds[1:]:
         union = union.unionByName(f)
-    # Distinct (patient, feed) pairs first: a map-side combine keeps hot
-    # patients from shipping one row per source row.
-    pairs = union.distinct()
-    changed = pairs.groupBy("person_id").agg(F.array_sort(F.collect_list("feed")).alias("feeds"))
+    # One aggregate: the set of feed names is combined on the map side, so a
+    # hot patient ships one small set per task, not one row per source row.
+    changed = union.groupBy("person_id").agg(F.array_sort(F.collect_set("feed")).alias("feeds"))
     return exclude_test_patients(changed, person_attribute)
 
 
