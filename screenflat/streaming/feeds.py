@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,9 @@ def start_changed_patients_stream(
 
     A patient is kept once a row stamped strictly after ``watermark`` arrives;
     ``first_change`` is the smallest such stamp seen so far.  Each micro-batch
-    writes the patients whose first change appeared or moved earlier, under
-    its own batch folder, replacing that folder if the batch is replayed, so
-    ``read_changed_patients`` sees each patient once.
+    writes the patients whose first change appeared or moved earlier to a
+    folder of its own; ``read_changed_patients`` reduces them to one row per
+    patient, so a replayed batch changes nothing.
     """
     w = F.lit(watermark).cast("timestamp_ntz")
     streams = []
@@ -92,7 +93,9 @@ def start_changed_patients_stream(
     first = kept.groupBy("person_id").agg(F.min("max_date_created").alias("first_change"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id:012d}"))
+        # Each attempt writes a folder of its own; a replayed batch only
+        # repeats running minimums, which reading takes the minimum of again.
+        batch.write.mode("errorifexists").parquet(os.path.join(sink, f"batch={batch_id:012d}-{uuid.uuid4().hex}"))
 
     writer = (
         first.writeStream.outputMode("update")
@@ -106,9 +109,9 @@ def start_changed_patients_stream(
 def read_changed_patients(spark: SparkSession, sink: str) -> DataFrame:
     """The changed patients written so far: one row per patient with its
     earliest change (later batches can only lower it)."""
-    schema = "person_id bigint, first_change timestamp_ntz, batch long"
+    schema = "person_id bigint, first_change timestamp_ntz"
     try:
-        written = spark.read.schema(schema).parquet(sink)
+        written = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(sink)
     except Exception:  # nothing written yet
         return spark.createDataFrame([], "person_id bigint, first_change timestamp_ntz")
     return written.groupBy("person_id").agg(F.min("first_change").alias("first_change"))

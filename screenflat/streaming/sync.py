@@ -3,8 +3,10 @@
 Each micro-batch names patients to refresh.  ``foreachBatch`` recomputes
 their whole history, replaces their rows in the latest published snapshot and
 publishes the result as a new snapshot folder named after the batch.  A
-replayed batch whose snapshot is already complete is skipped, so a restart
-from the checkpoint neither loses nor repeats a refresh.  The refresh is
+replayed batch whose snapshot is already complete is skipped, and an attempt
+that finds an incomplete folder publishes under a fresh name, so a restart
+from the checkpoint neither loses nor repeats a refresh and nothing is
+deleted.  The refresh is
 recomputed from the sources, so it needs no event-time watermark or state.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -67,7 +70,8 @@ def start_stream_sync(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         name = snapshot_name(batch_id)
-        if name in published_snapshots(spark, table_dir):
+        published = published_snapshots(spark, table_dir)
+        if any(n == name or n.startswith(name + "-") for n in published):
             return  # this batch was published before a restart
         cohort = exclude_test_patients(batch.select("person_id").distinct(), sources.person_attribute)
         if cohort.isEmpty():
@@ -75,7 +79,13 @@ def start_stream_sync(
         rows = flatten_encounters(sources, profile, as_of, dt.datetime.now(), cohort)
         current = latest_snapshot(spark, table_dir)
         table = rows if current is None else replace_patients(spark.read.parquet(current), cohort, rows)
-        table.write.mode("overwrite").parquet(os.path.join(table_dir, name))
+        # A folder left incomplete by an earlier attempt is not reused or
+        # removed; this attempt publishes under a name of its own.
+        target = os.path.join(table_dir, name)
+        jpath, fs = _fs(spark, target)
+        if fs.exists(jpath):
+            target = f"{target}-{uuid.uuid4().hex}"
+        table.write.mode("errorifexists").parquet(target)
 
     writer = changes.select("person_id").writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
