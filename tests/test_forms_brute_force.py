@@ -158,3 +158,84 @@ def test_unknown_answer_codes(spark, encounters):
     got = {tuple(x) for x in jobs.unknown_answer_codes(spark, root).select(
         "field", "concept_id", "raw_value", "n_entries", "n_encounters").collect()}
     assert got == expected
+
+
+def legacy_first(obs, concept):
+    marker = f"!!{concept}="
+    if obs is None or marker not in obs:
+        return None
+    tail = obs[obs.index(marker):]
+    cut = tail.split(" ## ", 1)[0]
+    return cut.replace(marker, "").replace("!!", "")
+
+
+def decode_any(rule, obs, times, form):
+    """A plain reading of any profile's rule."""
+    from screenflat.operators.rules import ALWAYS_NULL, DIGITS, FIRST
+
+    if rule.kind == ALWAYS_NULL:
+        return None
+    if rule.forms is not None and form not in rule.forms:
+        return None
+    if rule.kind == FIRST:
+        text = legacy_first(obs, rule.concept)
+        return parse_dt(text) if rule.type == DT else text
+    if rule.kind == DIGITS:
+        if obs is None or not re.search(f"!!{rule.concept}=[0-9]", obs):
+            return None
+        m = re.match(r"[0-9]+", legacy_first(obs, rule.concept))
+        number = int(m.group(0)) if m else 0
+        return float(number) if rule.type == "float" else number
+    es, ts = entries(obs), entries(times)
+    if es is None:
+        return None
+    vs = values(es, rule.concept)
+    if rule.when_answer is not None:
+        if rule.when_answer not in vs:
+            return None
+    elif rule.read_concept is not None and not vs:
+        return None
+    read = rule.read_concept or rule.concept
+    if rule.kind == CODED:
+        for answer, code in rule.answers:
+            hit = any(v.startswith(answer) for v in vs) if rule.prefix_match else answer in vs
+            if hit:
+                return str(code) if rule.type == STR else code
+        return None
+    if rule.kind == TIMES:
+        if not vs or ts is None:
+            return None
+        tv = values(ts, read)
+        return parse_dt(tv[0]) if tv else None
+    rv = values(es, read)
+    if not rv:
+        return None
+    if rule.type == STR:
+        return " ## ".join(rv)
+    if rule.type == DT:
+        return parse_dt(rv[0])
+    n = parse_num(rv[0])
+    if n is None:
+        return None
+    r = int(n.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    lo, hi = RANGES[rule.type]
+    return r if lo <= r <= hi else None
+
+
+@pytest.mark.parametrize("profile", ["legacy", "form_scoped", "current"])
+def test_profiles_decode_like_a_plain_reading(spark, encounters, profile):
+    from screenflat.operators.decode import decode_fields
+    from screenflat.operators.rules import profile_rules
+
+    root, rows = encounters
+    mine = [r for r in rows if r["encounter_type"] in (69, 70, 147)]
+    df = spark.createDataFrame(
+        [(r["encounter_id"], r["encounter_type"], r["obs"], r["obs_datetimes"]) for r in mine],
+        "encounter_id bigint, encounter_type int, obs string, obs_datetimes string",
+    )
+    got = {r["encounter_id"]: r for r in decode_fields(df, profile).collect()}
+    for r in mine:
+        g = got[r["encounter_id"]]
+        for rule in profile_rules(profile):
+            want = decode_any(rule, r["obs"], r["obs_datetimes"], r["encounter_type"])
+            assert g[rule.column] == want, (profile, r["encounter_id"], rule.column, g[rule.column], want)
