@@ -58,7 +58,9 @@ def profile_code_comparison(flat_obs: DataFrame) -> DataFrame:
                 values[2].alias("current_value"),
             )
         )
-    exploded = rows.select("encounter_type", F.inline(F.array(*triples)))
+    # The outer generator keeps an inferred non-empty test (which would
+    # re-decode every field) from being pushed below the de-duplication.
+    exploded = rows.select("encounter_type", F.inline_outer(F.array(*triples))).where(F.col("field").isNotNull())
     counted = exploded.groupBy(
         "field", "encounter_type", "legacy_value", "form_scoped_value", "current_value"
     ).agg(F.count(F.lit(1)).alias("n_encounters"))
