@@ -99,10 +99,14 @@ def run_counts(sources: Sources, cohort: DataFrame, timeline: DataFrame, written
     record, and flat rows written for the cohort."""
     with_person = cohort.join(sources.person.select("person_id"), "person_id", "left_semi")
     timeline_rows = timeline.join(with_person, "person_id", "left_semi")
-    patients = cohort.agg(F.count(F.lit(1)).alias("patients_to_update"))
-    rows = timeline_rows.agg(F.count(F.lit(1)).alias("timeline_rows"))
-    out = written.agg(F.count(F.lit(1)).alias("rows_written"))
-    return patients.crossJoin(rows).crossJoin(out)
+    names = ("patients_to_update", "timeline_rows", "rows_written")
+
+    def one(df: DataFrame, name: str) -> DataFrame:
+        count = df.agg(F.count(F.lit(1)).alias(name))
+        return count.select(*[F.col(n) if n == name else F.lit(None).cast("bigint").alias(n) for n in names])
+
+    parts = one(cohort, names[0]).unionByName(one(timeline_rows, names[1])).unionByName(one(written, names[2]))
+    return parts.agg(*[F.max(n).alias(n) for n in names])
 
 
 @dataclass(frozen=True)
