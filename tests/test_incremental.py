@@ -67,3 +67,31 @@ def test_build_publishes_and_logs(spark, smoke_dir):
     assert _content(rebuilt) == _content(table)
     plog = spark.read.parquet(part.log_path).where(F.col("date_created") == F.lit(SYNCED)).first()
     assert plog["date_updated"] is None
+
+
+def test_building_in_slices_equals_building_at_once(spark, smoke_dir):
+    from screenflat.operators.cohorts import backfill_slice, pending_patients
+
+    sources = load_sources(spark, smoke_dir)
+    everyone = sources.flat_obs.select("person_id").unionByName(sources.flat_lab_obs.select("person_id")).distinct()
+    pending = pending_patients(everyone, sources.person_attribute).cache()
+    slices = backfill_slice(pending, -(-pending.count() // 3)).cache()  # three slices
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = None
+    for number in sorted(r["slice_no"] for r in slices.select("slice_no").distinct().collect()):
+        cohort = slices.where(F.col("slice_no") == number).select("person_id")
+        run = build_flat_table(sources, table, cohort, os.path.join(out, f"slice{number}"), run_ts=BUILT)
+        table = spark.read.parquet(run.table_path)
+    assert _content(table) == _content(flatten_encounters(sources, run_ts=BUILT))
+
+
+def test_second_sync_changes_nothing(spark, smoke_dir):
+    sources = load_sources(spark, smoke_dir)
+    before = flatten_encounters(primary_sources_as_of(sources, MARK), run_ts=BUILT)
+    once, _ = sync_rows(_with_log(spark, sources, MARK), before, run_ts=SYNCED)
+    once = spark.createDataFrame(once.collect(), once.schema)
+    latest = sources.flat_obs.agg(F.max("max_date_created")).first()[0]
+    # Other feeds may carry stamps after the observation table's mark, so a
+    # few patients can be recomputed again; their rows must come out the same.
+    twice, _ = sync_rows(_with_log(spark, sources, latest), once, run_ts=SYNCED)
+    assert _content(twice) == _content(once)
