@@ -95,3 +95,20 @@ def test_second_sync_changes_nothing(spark, smoke_dir):
     # few patients can be recomputed again; their rows must come out the same.
     twice, _ = sync_rows(_with_log(spark, sources, latest), once, run_ts=SYNCED)
     assert _content(twice) == _content(once)
+
+
+def test_backdated_encounter_repairs_neighbour_links(spark):
+    from tests.fixtures import T, obs_row, worked_example
+
+    base = worked_example(spark)
+    mark = T(2024, 5, 1)
+    # A made-up screening dated between 101 and 102, entered after the mark.
+    late = obs_row(106, T(2024, 1, 20, 9), 69, 2, "!!5096=2024-05-05!!", created=T(2024, 5, 20))
+    later = base.with_(flat_obs=base.flat_obs.unionByName(spark.createDataFrame([late], base.flat_obs.schema)))
+    before = flatten_encounters(base, run_ts=BUILT)
+    synced, changed = sync_rows(_with_log(spark, later, mark), before, run_ts=SYNCED)
+    assert [r["person_id"] for r in changed.collect()] == [1]
+    assert _content(synced) == _content(flatten_encounters(later, run_ts=SYNCED))
+    row_102 = synced.where("encounter_id = 102").first()
+    assert row_102["prev_clinical_datetime_cervical_cancer_screening"] == T(2024, 1, 20, 9)
+    assert row_102["prev_clinical_rtc_date_cervical_cancer_screening"] == T(2024, 5, 5)
