@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,15 +15,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder.  The folder is also registered as the checkpoint
-    directory of the Spark context, so ``DataFrame.checkpoint`` writes there.
+    It is read from ``spark.checkpoint.dir``.  Only a session whose tasks all
+    run in this process (master ``local``) gets a temporary folder if that is
+    unset; on a cluster it is an error.  The folder is also registered as the
+    checkpoint directory of the Spark context, so ``DataFrame.checkpoint``
+    writes there.
     """
     path = (
         spark.conf.get(CHECKPOINT_SETTING, None)
         or spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
         or spark.sparkContext.getCheckpointDir()
     )
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="run-")
     if not path:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
