@@ -3,12 +3,15 @@ and returns one row per document or page."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenflat.llm.packing import pack, token_pieces
 from screenflat.llm.repeated_text import remove_repeated_text
 from screenflat.llm.simhash import near_duplicates
 from screenflat.llm.storage import read_corpus
+from screenflat.llm.toxicity import fit_toxicity, score_toxicity
+from screenflat.llm.word_encoding import encode_and_decode
 
 
 def repeated_text_removal(spark: SparkSession, root: str) -> DataFrame:
@@ -16,7 +19,7 @@ def repeated_text_removal(spark: SparkSession, root: str) -> DataFrame:
     docs = read_corpus(spark, root, "documents").select("doc_id", "text")
     removed = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["begin"]), F.lit(0))
     return remove_repeated_text(docs).select(
-        "row.doc_id",
+        "doc.doc_id",
         F.octet_length("body").cast("long").alias("n_bytes"),
         removed.cast("long").alias("n_removed"),
         F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
@@ -28,3 +31,33 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     hexadecimal = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return near_duplicates(read_corpus(spark, root, "documents")).select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    return pack(token_pieces(read_corpus(spark, root, "documents")))
+
+
+def encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's word tokens and of what they decode to."""
+    return encode_and_decode(read_corpus(spark, root, "documents"))
+
+
+def _labelled(docs: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    """Documents with toxicity labels that may be learnt from: a quarter of
+    all ids is held out."""
+    labels = read_corpus(spark, root, "labels").select("doc_id", "toxic").filter(~_held_out())
+    return docs.select("doc_id", "text", "lang").join(labels, "doc_id")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score; a quarter of the labels is held out."""
+    docs = read_corpus(spark, root, "documents").select("doc_id", "text", "lang")
+    scored = score_toxicity(docs, fit_toxicity(_labelled(docs, spark, root)))
+    return scored.select("doc.doc_id", "score", "rejected").select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "rejected"
+    )

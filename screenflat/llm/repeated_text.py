@@ -12,14 +12,15 @@ their bytes, instead of sorting all suffixes:
 2. Anchors are grouped by the 256 bytes that all their strings share.  An
    anchor alone in its group has no repeat; that settles most of a corpus.
 3. Anchors whose whole surroundings agree repeat in full.
-4. Only where a repeat begins, ends or is edited are single strings compared.
+4. The rest, where repeats begin, end or are edited, goes through the same two
+   steps in blocks of eight strings, and what is still open string by string.
 
 Groups are told apart by 64-bit hashes, so rows stay small and no group of
 copies is ever gathered in one task.
 
 Defined cases: a null text counts as empty, a text shorter than ``LENGTH``
-keeps all its bytes, rows repeated with the same id and text are copies of
-each other, and null ids are ids like any other.
+keeps all its bytes, and rows repeated with the same id and text, null ids
+included, are copies of each other.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from screenflat.llm.storage import keep
 LENGTH = 400
 _CORE = 256
 _GRAM = 32
+_BLOCK = 8
 # An anchor is the gram of least hash among the first ones of a string; the
 # core that starts there then lies within the string.
 _REACH = LENGTH - _CORE + 1
@@ -99,6 +101,8 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of string starts with the same anchor; ``lead`` is the distance
+    from the first start to the anchor."""
     for batch in batches:
         for data, numbers, offsets, ends in _buffers(batch.column("body").to_pylist()):
             grams, cores = _string_hashes(data)
@@ -110,93 +114,91 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new[1:] |= inside[1:] & ~inside[:-1]
             first = np.flatnonzero(new & inside)
             stop = np.flatnonzero(np.append(new[1:] | ~inside[1:], True) & inside) + 1
-            part, count = part[first], stop - first
-            row = numbers[part]
+            part, count, lead = part[first], stop - first, anchor[first] - first
             begin = np.append(0, ends[:-1])[part]
-            whole = _mix(_span_hash(cores, first, count - 1 + LENGTH), ((anchor[first] - first) * 1024 + count).astype(np.uint64))
-            rows = pa.array(row)
+            whole = _mix(_span_hash(cores, first, count - 1 + LENGTH), (lead * 1024 + count).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
-                    pa.array(first - begin + offsets[part]), pa.array(count),
-                    pa.array(cores[anchor[first]].view(np.int64)), pa.array(whole.view(np.int64)),
+                    batch.column("row").take(pa.array(numbers[part])), pa.array(first - begin + offsets[part]), pa.array(count.astype(np.int32)),
+                    pa.array(lead.astype(np.int32)), pa.array(cores[anchor[first]].view(np.int64)), pa.array(whole.view(np.int64)),
                 ],
-                names=["doc_id", "text_key", "start", "n", "core", "whole"],
+                names=["row", "start", "n", "lead", "core", "whole"],
             )
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs cut into blocks of up to eight strings, at equal distances from
+    the anchor, with the hash of every string."""
     for batch in batches:
-        runs = batch.column("runs").to_pylist()
-        for i, body in enumerate(batch.column("body").to_pylist()):
-            for run in runs[i]:
-                stretch = np.frombuffer(body, np.uint8, run["n"] - 1 + LENGTH, run["start"])
-                cores = _string_hashes(stretch)[1]
-                string = _span_hash(cores, np.arange(run["n"]), LENGTH)
-                rows = pa.array(np.full(run["n"], i))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
-                        pa.array(run["start"] + np.arange(run["n"])), pa.array(string.view(np.int64)),
-                        pa.array(np.full(run["n"], run["asked"])),
-                    ],
-                    names=["doc_id", "text_key", "start", "string", "asked"],
-                )
+        bodies, runs = batch.column("body").to_pylist(), batch.column("runs").to_pylist()
+        each = [(i, r["start"], r["n"], r["lead"], r["asked"]) for i, found in enumerate(runs) for r in found]
+        for at in range(0, len(each), 500):
+            row, start, n, lead, asked = (np.array(x) for x in zip(*each[at : at + 500], strict=True))
+            # From the last block's far end, which can lie before the run's start, to the end of its last string.
+            stretches = [bodies[i][s : s + k - 1 + LENGTH] for i, s, k in zip(row, start, n, strict=True)]
+            begin = np.cumsum([0, *(len(x) for x in stretches)])[:-1]
+            cores = _string_hashes(np.frombuffer(b"".join(stretches), np.uint8))[1]
+            run = np.repeat(np.arange(len(n)), n)
+            step = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+            place, distance = begin[run] + step, lead[run] - step
+            string = _span_hash(cores, place, LENGTH)
+            first = np.flatnonzero((step == 0) | (distance % _BLOCK == _BLOCK - 1))
+            count = np.diff(first, append=len(run))
+            near = distance[first] // _BLOCK * _BLOCK  # the block's least distance, also where the run stops short of it
+            core = _mix(_span_hash(cores, place[first] + distance[first] - near, LENGTH - _BLOCK + 1), near.astype(np.uint64))
+            whole = _mix(_span_hash(cores, place[first], count - 1 + LENGTH), (distance[first] * 1024 + count).astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("row").take(pa.array(row[run[first]])), pa.array(start[run[first]] + step[first]), pa.array(count.astype(np.int32)),
+                    pa.array(asked[run[first]]), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.append(first, len(run)).astype(np.int32)), pa.array(string.view(np.int64))),
+                ],
+                names=["row", "start", "n", "asked", "core", "whole", "strings"],
+            )
+
 
+def _refine(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settle runs of strings by the bytes that all strings of a run share
+    (``core``) and by all that they cover (``whole``).
 
-_KEY = ["doc_id", "text_key"]
-_KEY_DDL = "doc_id long, text_key long"
+    Returns the runs that repeat in full, and those to look at more closely:
+    runs found once whose core is found elsewhere, with one example (not
+    ``asked``) of each repeated run of the same core."""
+    cores = runs.groupBy("core").agg(F.count("*").alias("found")).filter("found > 1").select("core")
+    shared = keep(runs.join(cores, "core", "left_semi"), "shared-runs")
+    copies = shared.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("example"))
+    counted = keep(shared.join(copies, ["core", "whole"]), "counted-runs")
+    single = counted.filter("copies = 1")
+    example = counted.filter((F.col("copies") > 1) & (F.struct("row", "start") == F.col("example"))).withColumn("asked", F.lit(False))
+    open_cores = single.filter("asked").select("core").distinct()
+    return counted.filter("copies > 1 and asked"), single.unionByName(example).join(open_cores, "core", "left_semi")
 
 
-def _same(left: DataFrame, right: DataFrame) -> Column:
-    return left.doc_id.eqNullSafe(right.doc_id) & (left.text_key == right.text_key)
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """The repeated byte ranges of each text of ``docs`` (doc_id, text).
 
-    Returns doc_id, text_key (a hash of the text) and spans, an array of
-    (begin, stop) in order, apart from each other; texts without any are left
-    out."""
-    bodies = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).cast("binary").alias("body")
-    )
-    anchors = keep(
-        bodies.filter(F.octet_length("body") >= LENGTH).mapInArrow(
-            _anchors, f"{_KEY_DDL}, start long, n long, core long, whole long"
-        ),
-        "anchors",
-    )
-    # By shared core: how often each whole surrounding occurs, and whether one
-    # of the core's surroundings occurs once only.
-    wholes = anchors.groupBy("core", "whole").agg(F.count("*").alias("copies"))
-    cores = (
-        wholes.groupBy("core")
-        .agg(F.sum("copies").alias("found"), F.min("copies").alias("fewest"))
-        .filter("found > 1")
-        .select("core", (F.col("fewest") == 1).alias("differs"))
-    )
-    repeats = keep(anchors.join(wholes.join(cores, "core"), ["core", "whole"]).drop("core"), "repeats")
-    in_full = repeats.filter("copies > 1").select(*_KEY, F.col("start").alias("begin"), (F.col("start") + F.col("n") - 1 + LENGTH).alias("stop"))
-    # Strings to compare one by one: those of each single surrounding, with one
-    # example of each repeated surrounding of the same core.
-    run = F.struct("doc_id", "text_key", "start", "n")
-    examples = repeats.filter("copies > 1 and differs").groupBy("whole").agg(F.min(run).alias("run")).select("run.*", F.lit(False).alias("asked"))
-    asked = repeats.filter("copies = 1").select(*_KEY, "start", "n", F.lit(True).alias("asked"))
-    runs = asked.unionByName(examples).groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n", "asked")).alias("runs"))
-    strings = keep(
-        bodies.dropDuplicates(_KEY).join(runs.withColumnsRenamed({"doc_id": "d", "text_key": "t"}), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")))
-        .select(*_KEY, "body", "runs")
-        .mapInArrow(_single_strings, f"{_KEY_DDL}, start long, string long, asked boolean"),
-        "strings",
+    Returns row (a hash of id and text) and spans, an array of (begin, stop)
+    in order, apart from each other; texts without any are left out."""
+    bodies = docs.select(_row_key().alias("row"), F.col("text").cast("binary").alias("body")).filter(F.octet_length("body") >= LENGTH)
+    anchors = keep(bodies.mapInArrow(_anchors, "row long, start long, n int, lead int, core long, whole long"), "anchors")
+    in_full, unsettled = _refine(anchors.withColumn("asked", F.lit(True)))
+    runs = unsettled.groupBy("row").agg(F.collect_list(F.struct("start", "n", "lead", "asked")).alias("runs"))
+    blocks = keep(
+        bodies.join(runs, "row").mapInArrow(_blocks, "row long, start long, n int, asked boolean, core long, whole long, strings array<long>"), "blocks"
     )
-    shared = strings.groupBy("string").agg(F.count("*").alias("found")).filter("found > 1")
-    one_by_one = strings.filter("asked").join(shared, "string", "left_semi").select(*_KEY, F.col("start").alias("begin"), (F.col("start") + LENGTH).alias("stop"))
+    blocks_in_full, unsettled = _refine(blocks)
+    strings = keep(unsettled.select("row", "start", "asked", F.posexplode("strings").alias("step", "string")), "strings")
+    found = strings.groupBy("string").agg(F.count("*").alias("found")).filter("found > 1")
+    one_by_one = strings.filter("asked").join(found, "string", "left_semi").select("row", (F.col("start") + F.col("step")).alias("begin"), F.lit(1).alias("n"))
+    ranges = in_full.unionByName(blocks_in_full, allowMissingColumns=True).select("row", F.col("start").alias("begin"), "n").unionByName(one_by_one)
     return (
-        in_full.unionByName(one_by_one)
-        .groupBy(*_KEY)
-        .agg(F.array_sort(F.collect_set(F.struct("begin", "stop"))).alias("found"))
-        .select(*_KEY, _joined_ranges(F.col("found")).alias("spans"))
+        ranges.groupBy("row")
+        .agg(F.array_sort(F.collect_set(F.struct("begin", (F.col("begin") + F.col("n") - 1 + LENGTH).alias("stop")))).alias("found"))
+        .select("row", _joined_ranges(F.col("found")).alias("spans"))
     )
 
 
@@ -234,14 +236,13 @@ def without_ranges(body: Column, spans: Column) -> Column:
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and any other columns) with, for each row,
-    ``body`` (the text's bytes), ``spans`` (its repeated ranges, null if none)
-    and ``kept`` (the bytes that stay)."""
-    ranges = repeated_ranges(docs).withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "spans": "_spans"})
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("_doc"), F.xxhash64("text").alias("_hash"))
-    found = rows.join(ranges, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_key")), "left")
-    body = F.coalesce("row.text", F.lit("")).cast("binary")
-    return found.select("row", body.alias("body"), F.col("_spans").alias("spans")).withColumn(
+    """For each row of ``docs`` (doc_id, text and any other columns): ``doc``
+    (the row), ``body`` (the text's bytes), ``spans`` (its repeated ranges,
+    null if none) and ``kept`` (the bytes that stay)."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), _row_key().alias("row"))
+    found = rows.join(repeated_ranges(docs), "row", "left")
+    body = F.coalesce("doc.text", F.lit("")).cast("binary")
+    return found.select("doc", body.alias("body"), "spans").withColumn(
         "kept", F.when(F.col("spans").isNull(), F.col("body")).otherwise(without_ranges(F.col("body"), F.col("spans")))
     )
 
