@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenflat.llm.packing import pack, token_pieces
+from screenflat.llm.quality_rules import judge_quality
 from screenflat.llm.repeated_text import remove_repeated_text
+from screenflat.llm.secret_scan import find_secrets, labelled_strings, spans_text, train_models
 from screenflat.llm.simhash import near_duplicates
+from screenflat.llm.spot_signatures import as_text, likeness, signatures, with_next
 from screenflat.llm.storage import read_corpus
 from screenflat.llm.toxicity import fit_toxicity, score_toxicity
 from screenflat.llm.word_encoding import encode_and_decode
@@ -61,3 +64,39 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc.doc_id", "score", "rejected").select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "rejected"
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's statistics and whether it is kept."""
+    return judge_quality(read_corpus(spark, root, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, whose last
+    third is replaced by the start of the next document, with their likeness."""
+    rows = with_next(read_corpus(spark, root, "documents"))
+    cut = F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next_text", F.lit(1), cut))
+    marked = rows.withColumn("edited", edited).withColumn("edited_found", signatures(F.col("edited")))
+    return marked.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("found")).alias("fingerprint"),
+        as_text(F.col("edited_found")).alias("edited_fingerprint"),
+        likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
+        likeness(F.col("found"), F.col("next_found")).alias("near_next"),
+    )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds secrets, by fixed patterns and by models of
+    random strings trained on what the patterns find."""
+    docs = read_corpus(spark, root, "documents").select("doc_id", "text")
+    found = find_secrets(docs, train_models(labelled_strings(docs)))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc.doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"),
+    )
