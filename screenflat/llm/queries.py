@@ -11,6 +11,7 @@ from screenflat.llm.quality_rules import judge_quality
 from screenflat.llm.repeated_text import remove_repeated_text
 from screenflat.llm.secret_scan import find_secrets, labelled_strings, spans_text, train_models
 from screenflat.llm.simhash import near_duplicates
+from screenflat.llm.site_style import main_text
 from screenflat.llm.spot_signatures import as_text, likeness, signatures, with_next
 from screenflat.llm.storage import read_corpus
 from screenflat.llm.toxicity import fit_toxicity, score_toxicity
@@ -46,11 +47,10 @@ def encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return encode_and_decode(read_corpus(spark, root, "documents"))
 
 
-def _labelled(docs: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with toxicity labels that may be learnt from: a quarter of
     all ids is held out."""
-    labels = read_corpus(spark, root, "labels").select("doc_id", "toxic").filter(~_held_out())
-    return docs.select("doc_id", "text", "lang").join(labels, "doc_id")
+    return docs.select("doc_id", "text", "lang").join(labels.select("doc_id", "toxic").filter(~_held_out()), "doc_id")
 
 
 def _held_out() -> Column:
@@ -60,7 +60,7 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score; a quarter of the labels is held out."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "text", "lang")
-    scored = score_toxicity(docs, fit_toxicity(_labelled(docs, spark, root)))
+    scored = score_toxicity(docs, fit_toxicity(labelled_documents(docs, read_corpus(spark, root, "labels"))))
     return scored.select("doc.doc_id", "score", "rejected").select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "rejected"
     )
@@ -100,3 +100,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         "doc.doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text(read_corpus(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenflat.llm.storage import keep
+from screenflat.llm.storage import keep, whole_row
 
 LENGTH = 400
 _CORE = 256
@@ -239,7 +239,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text and any other columns): ``doc``
     (the row), ``body`` (the text's bytes), ``spans`` (its repeated ranges,
     null if none) and ``kept`` (the bytes that stay)."""
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), _row_key().alias("row"))
+    rows = docs.select(whole_row(docs).alias("doc"), _row_key().alias("row"))
     found = rows.join(repeated_ranges(docs), "row", "left")
     body = F.coalesce("doc.text", F.lit("")).cast("binary")
     return found.select("doc", body.alias("body"), "spans").withColumn(

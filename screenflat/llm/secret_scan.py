@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenflat.llm.expressions import let
+from screenflat.llm.storage import whole_row
 
 _NAMES = r"(?i:password|passwd|secret|token|api_?key)"
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
@@ -123,7 +124,7 @@ def randomness(string: Column, model: list[float]) -> Column:
 def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     """``docs`` (text and any other columns) as the struct ``doc``, with its
     spans in order of begin, then kind as listed above."""
-    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    rows = docs.select(whole_row(docs).alias("doc"))
     text = F.coalesce("doc.text", F.lit(""))
 
     def with_random(base: Column) -> Column:

@@ -96,11 +96,11 @@ def components(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             return labels.select("node", "label.id")
 
 
-def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> DataFrame:
-    """doc_id, fingerprint (long) and component_id for every row of ``docs``
-    (doc_id, text): the smallest id that its fingerprint reaches over links of
-    at most ``max_distance`` differing bits."""
-    marked = keep(docs.select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), words).alias("fingerprint")), "fingerprints")
+def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, fingerprint (long), component_id and the columns ``carry`` for
+    every row of ``docs`` (doc_id, text): component_id is the smallest id that
+    its fingerprint reaches over links of at most ``max_distance`` bits."""
+    marked = keep(docs.select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), words).alias("fingerprint"), *carry), "fingerprints")
     # Groups of rows without any id count last and stay without one.
     last = F.lit(2**63 - 1)
     distinct = keep(marked.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), last).alias("id")), "distinct")
@@ -108,4 +108,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> D
     names = distinct.join(groups.withColumnsRenamed({"node": "fingerprint", "id": "reached"}), "fingerprint", "left").select(
         "fingerprint", F.nullif(F.coalesce("reached", "id"), last).alias("component_id")
     )
-    return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id", *carry)
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with one row of each
+    near-duplicate group, the one of the smallest id."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, words, max_distance, carry=("_row",))
+    # A group without ids goes by its fingerprint.
+    group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    stay = groups.groupBy(group.alias("group")).agg(first.alias("first")).select("first._row")
+    return keyed.join(stay, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenflat.session import new_run_dir
 
@@ -21,3 +22,8 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct, so that no name can clash with a result's."""
+    return F.struct(*(F.col(f"`{c}`") for c in df.columns))
