@@ -16,7 +16,9 @@ Defined cases: a null or blank text has no tokens and decodes to an empty one.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,10 +29,23 @@ from pyspark.sql import functions as F
 # stays below 50 MB whatever the corpus.
 TABLE_WORDS = 100_000
 TABLE_WORD_LENGTH = 64
-_MOST_RARE_WORDS = 200_000
+_MOST_RARE_WORDS = 50_000
+_MOST_PARTS = 100_000
 _FILE = "word_bpe_49k.json"
 
 
+# Latin letters, then signs: the tokenizer splits such a word in just these two.
+# (An apostrophe can begin a contraction, so it is not among the signs.)
+_PLAIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The vocabulary's letter for each byte: itself if it prints, else the
+    next free one from U+0100."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return {b: chr(b) for b in own} | {b: chr(0x100 + i) for i, b in enumerate(x for x in range(256) if x not in own)}
+
+
 class _Encoder:
     """Ids and pieces of words, both as text joined by single spaces."""
 
@@ -40,11 +55,37 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(os.path.join(folder, _FILE))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._pieces = {i: piece for piece, i in self._tokenizer.get_vocab(with_added_tokens=True).items()}
+        self._letters = _byte_letters()
+        self._parts: dict[str, tuple[bytes, bytes]] = {}
+
+    def _joined(self, ids: list[int]) -> tuple[bytes, bytes]:
+        return " ".join(map(str, ids)).encode(), " ".join([self._pieces[i] for i in ids]).encode()
+
+    def _part(self, part: str) -> tuple[bytes, bytes]:
+        """Letters or signs only; words that differ in case or signs share them."""
+        if part not in self._parts:
+            if len(self._parts) >= _MOST_PARTS:
+                self._parts.clear()
+            tokens = self._model.tokenize(part.encode().decode("latin-1").translate(self._letters))
+            self._parts[part] = self._joined([t.id for t in tokens])
+        return self._parts[part]
 
     def encode(self, words: list[str]) -> list[tuple[bytes, bytes]]:
-        found = (x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False))
-        return [(" ".join(map(str, ids)).encode(), " ".join([self._pieces[i] for i in ids]).encode()) for ids in found]
+        plain = [_PLAIN_WORD.fullmatch(w) for w in words]
+        others = iter(self._tokenizer.encode_batch_fast([w for w, m in zip(words, plain, strict=True) if not m], add_special_tokens=False))
+        found = []
+        for m in plain:
+            if not m:
+                found.append(self._joined(next(others).ids))
+                continue
+            ids, pieces = self._part(m[1].lower())
+            if m[2]:
+                more = self._part(m[2])
+                ids, pieces = ids + b" " + more[0], pieces + b" " + more[1]
+            found.append((ids, pieces))
+        return found
 
 
 def word_table(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
@@ -70,17 +111,18 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(folder)
-        words, word_ids, word_pieces = shared.value
+        words, *encoded = shared.value
         keys = [w.encode() for w in words]
-        common_ids, common_pieces = dict(zip(keys, word_ids, strict=True)), dict(zip(keys, word_pieces, strict=True))
-        ids, pieces = dict(common_ids), dict(common_pieces)
+        ids, pieces = (dict(zip(keys, x, strict=True)) for x in encoded)
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, len(whole), 200):
+                batch = whole.slice(at, 200)
                 split = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
                 rare = list(set().union(*split).difference(ids))
-                if len(ids) + len(rare) > TABLE_WORDS + _MOST_RARE_WORDS:
-                    ids, pieces = dict(common_ids), dict(common_pieces)
+                if len(ids) + len(rare) > len(keys) + _MOST_RARE_WORDS:
+                    # Rare words were added after the shared ones.
+                    for word in list(itertools.islice(ids, len(keys), None)):
+                        del ids[word], pieces[word]
                     rare = list(set().union(*split).difference(ids))
                 for word, (i, p) in zip(rare, encoder.encode([w.decode() for w in rare]), strict=True):
                     ids[word], pieces[word] = i, p
