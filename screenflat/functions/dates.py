@@ -8,6 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def instant(value: dt.datetime | dt.date) -> Column:
+    """A naive time as a literal.  It goes through text, because a Python
+    datetime literal is shifted from this process's zone to the session's."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def whole_months_between(start: Column, end: Column) -> Column:
     """Whole calendar months from ``start`` to ``end`` (dates), signed.
 

@@ -29,7 +29,7 @@ VALUE_SEPARATOR = " ## "
 NUMBER_REGEX = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
 
 # The two date formats a date field accepts.
-DATETIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATETIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 _BIG = 2147483647
 

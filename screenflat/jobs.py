@@ -20,7 +20,7 @@ from screenflat.operators.rules import DYSPLASIA_FORM, PATHOLOGY_FORM, SCREENING
 from screenflat.plans import incremental, lookups, observations, quality, reports, timelines, versions
 from screenflat.plans.flatten import DEFAULT_AS_OF, flatten_encounters
 from screenflat.session import new_run_dir
-from screenflat.sources.tables import load_sources, read_table, table_path
+from screenflat.sources.tables import load_sources, read_table, stream_source
 from screenflat.streaming import feeds
 
 AS_OF = DEFAULT_AS_OF
@@ -123,9 +123,8 @@ def observation_entries_stream(spark: SparkSession, root: str, max_files_per_tri
     drained, and return what the sink received."""
     run = new_run_dir(spark, "observation_entries_stream")
     sink, checkpoint = os.path.join(run, "sink"), os.path.join(run, "checkpoint")
-    query = feeds.start_observation_entries_stream(
-        spark, root, sink, checkpoint, max_files_per_trigger, file_glob=os.path.basename(table_path(root, "flat_obs"))
-    )
+    folder, files = stream_source(spark, root, "flat_obs")
+    query = feeds.start_observation_entries_stream(spark, folder, sink, checkpoint, max_files_per_trigger, file_glob=files)
     query.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -203,9 +202,7 @@ def changed_patients_stream(
     """Run the streaming change detection until its sources are drained."""
     run = new_run_dir(spark, "changed_patients_stream")
     sink, checkpoint = os.path.join(run, "sink"), os.path.join(run, "checkpoint")
-    paths = {
-        name: (root, os.path.basename(table_path(root, name))) for name in ("flat_obs", "flat_lab_obs", "flat_orders")
-    }
+    paths = {name: stream_source(spark, root, name) for name in ("flat_obs", "flat_lab_obs", "flat_orders")}
     query = feeds.start_changed_patients_stream(
         spark, paths, read_table(spark, root, "person_attribute"), watermark, sink, checkpoint, max_files_per_trigger
     )

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenflat.functions.dates import instant
+
 from screenflat.operators.ranking import global_row_number
 
 # The person attribute type that marks a test (dummy) patient.
@@ -86,7 +88,7 @@ def changed_patients(
     """
 
     def feed(df: DataFrame, id_col: str, stamp: str, name: str) -> DataFrame:
-        fired = df if watermark is None else df.where(F.col(stamp) > F.lit(watermark))
+        fired = df if watermark is None else df.where(F.col(stamp) > instant(watermark))
         return fired.select(F.col(id_col).alias("person_id"), F.lit(name).alias("feed"))
 
     feeds = [

@@ -80,8 +80,9 @@ def backdated_arrivals(flat_obs: DataFrame, watermark: dt.datetime | None) -> Da
             "encounter_id bigint, person_id bigint, encounter_type int, encounter_datetime timestamp_ntz, "
             "max_date_created timestamp_ntz, lag_days int",
         )
-    w = F.lit(watermark).cast("timestamp_ntz")
-    from screenflat.functions.dates import whole_days
+    from screenflat.functions.dates import instant, whole_days
+
+    w = instant(watermark)
 
     rows = flat_obs.where((F.col("max_date_created") > w) & (F.col("encounter_datetime") <= w))
     return rows.select(

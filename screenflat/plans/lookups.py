@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenflat.functions.dates import instant
 from screenflat.operators.ranking import DEFAULT_BUCKET_ROWS, row_number_within
 
 NEXT_CLINICAL = "next_clinical_datetime_cervical_cancer_screening"
@@ -23,10 +24,6 @@ def _in(col: str, values: Iterable[int] | None):
     return F.lit(True) if values is None else F.col(col).isin(list(values))
 
 
-def _ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def patient_history(flat: DataFrame, person_ids: DataFrame, split_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """The listed patients' flat rows numbered in time order (then by id)."""
     rows = flat.join(person_ids.select("person_id").distinct(), "person_id", "left_semi").select(
@@ -51,7 +48,7 @@ def encounters_in_period(
     facilities and of the given forms (None: all)."""
     t = F.col("encounter_datetime")
     return flat.where(
-        (t >= _ts(start)) & (t < _ts(end)) & _in("location_id", locations) & _in("encounter_type", forms)
+        (t >= instant(start)) & (t < instant(end)) & _in("location_id", locations) & _in("encounter_type", forms)
     ).select("encounter_id", "person_id", "encounter_datetime", "encounter_type", "location_id", "location_uuid")
 
 
@@ -61,7 +58,7 @@ def appointments_due(
     """Screenings whose return-to-clinic date falls in ``[start, end)``."""
     rtc = F.col("screening_rtc_date")
     return flat.where(
-        rtc.isNotNull() & (rtc >= _ts(start)) & (rtc < _ts(end)) & _in("location_id", locations)
+        rtc.isNotNull() & (rtc >= instant(start)) & (rtc < instant(end)) & _in("location_id", locations)
     ).select(
         "encounter_id",
         "person_id",
@@ -77,7 +74,7 @@ def latest_encounter_as_of(flat: DataFrame, cutoff: dt.datetime, locations: Iter
     encounter between it and the cutoff.  Read from the links, so no shuffle."""
     nxt = F.col(NEXT_CLINICAL)
     return flat.where(
-        (F.col("encounter_datetime") < _ts(cutoff))
-        & (nxt.isNull() | (nxt >= _ts(cutoff)))
+        (F.col("encounter_datetime") < instant(cutoff))
+        & (nxt.isNull() | (nxt >= instant(cutoff)))
         & _in("location_id", locations)
     ).select("person_id", "encounter_id", "encounter_datetime", "encounter_type", "location_id", "screening_rtc_date")

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenflat.functions.dates import instant
+
 from screenflat.functions.dates import calendar_days, whole_days
 from screenflat.operators.rules import DYSPLASIA_FORM, PATHOLOGY_FORM, SCREENING_FORM
 
@@ -249,7 +251,7 @@ def missed_appointments(flat: DataFrame, cutoff: dt.datetime, grace_days: int =
     rtc = F.col("screening_rtc_date")
     nxt = F.col("next_clinical_datetime_cervical_cancer_screening")
     due = rtc + F.make_interval(days=F.lit(grace_days))
-    cutoff_lit = F.lit(cutoff).cast("timestamp_ntz")
+    cutoff_lit = instant(cutoff)
     rows = screenings(flat).where(rtc.isNotNull() & (due < cutoff_lit) & (nxt.isNull() | (nxt > due)))
     end = F.when(nxt.isNull() | (nxt > cutoff_lit), cutoff_lit).otherwise(nxt)
     return rows.select(

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenflat.functions.dates import instant
+
 from screenflat.operators.decode import field_column, with_entries
 from screenflat.operators.rules import CODED, PROFILES, PROGRAMME_FORMS
 from screenflat.plans.observations import distinct_encounters
@@ -75,7 +77,7 @@ def profile_code_comparison(flat_obs: DataFrame) -> DataFrame:
 def primary_sources_as_of(sources, cutoff: dt.datetime):
     """Sources as they stood at ``cutoff``: observation and lab rows created
     at or before it."""
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = instant(cutoff)
     return sources.with_(
         flat_obs=sources.flat_obs.where(F.col("max_date_created") <= c),
         flat_lab_obs=sources.flat_lab_obs.where(F.col("max_date_created") <= c),

@@ -39,6 +39,15 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """The folder and file-name pattern that a stream reads a table from: the
+    table's own folder, or its single file among others.  A missing table is
+    an error, since a stream over nothing would report success."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(root, name), "*.parquet") if status.isDirectory() else (root, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(root, name))

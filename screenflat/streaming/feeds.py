@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from screenflat.functions.dates import instant
 from screenflat.operators.cohorts import test_patient_ids
 from screenflat.plans.observations import explode_entries
 from screenflat.sources.tables import SOURCE_SCHEMAS
@@ -77,7 +78,7 @@ def start_changed_patients_stream(
     folder of its own; ``read_changed_patients`` reduces them to one row per
     patient, so a replayed batch changes nothing.
     """
-    w = F.lit(watermark).cast("timestamp_ntz")
+    w = instant(watermark)
     streams = []
     for name in ("flat_obs", "flat_lab_obs", "flat_orders"):
         folder, file_glob = sources[name]
@@ -110,8 +111,8 @@ def read_changed_patients(spark: SparkSession, sink: str) -> DataFrame:
     """The changed patients written so far: one row per patient with its
     earliest change (later batches can only lower it)."""
     schema = "person_id bigint, first_change timestamp_ntz"
-    try:
-        written = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(sink)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], "person_id bigint, first_change timestamp_ntz")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):  # nothing written yet
+        return spark.createDataFrame([], schema)
+    written = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(sink)
     return written.groupBy("person_id").agg(F.min("first_change").alias("first_change"))

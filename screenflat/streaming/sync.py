@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,8 +52,9 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     return os.path.join(table_dir, names[-1]) if names else None
 
 
-def snapshot_name(batch_id: int) -> str:
-    return f"v{batch_id:012d}"
+def _batch_mark(checkpoint: str, batch_id: int) -> str:
+    """Names a batch by its stream too: every new checkpoint counts from 0."""
+    return f"-{zlib.crc32(checkpoint.encode()):08x}-{batch_id}-"
 
 
 def start_stream_sync(
@@ -69,9 +71,9 @@ def start_stream_sync(
     (column ``person_id``) into new snapshots under ``table_dir``."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        name = snapshot_name(batch_id)
+        mark = _batch_mark(checkpoint, batch_id)
         published = published_snapshots(spark, table_dir)
-        if any(n == name or n.startswith(name + "-") for n in published):
+        if any(mark in name for name in published):
             return  # this batch was published before a restart
         cohort = exclude_test_patients(batch.select("person_id").distinct(), sources.person_attribute)
         if cohort.isEmpty():
@@ -80,11 +82,9 @@ def start_stream_sync(
         current = latest_snapshot(spark, table_dir)
         table = rows if current is None else replace_patients(spark.read.parquet(current), cohort, rows)
         # A folder left incomplete by an earlier attempt is not reused or
-        # removed; this attempt publishes under a name of its own.
-        target = os.path.join(table_dir, name)
-        jpath, fs = _fs(spark, target)
-        if fs.exists(jpath):
-            target = f"{target}-{uuid.uuid4().hex}"
+        # removed; each attempt publishes under a name of its own.
+        number = 1 + max((int(name[1:13]) for name in published if name != BASE_SNAPSHOT), default=-1)
+        target = os.path.join(table_dir, f"v{number:012d}{mark}{uuid.uuid4().hex}")
         table.write.mode("errorifexists").parquet(target)
 
     writer = changes.select("person_id").writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
