@@ -15,6 +15,7 @@ text has no spans; without any labelled strings nothing counts as random.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,13 +100,19 @@ def train_models(labelled: DataFrame) -> list[float]:
     if not {1, 0} <= {label for label, _ in counts}:
         return [0.0] * (n * n)
 
-    def log_probability(label: int, a: int, b: int, totals: dict) -> float:
-        return math.log((counts.get((label, a * 100 + b), 0) + 0.5) / (totals.get((label, a), 0) + 0.5 * n))
-
-    totals: dict[tuple[int, int], int] = {}
+    # A pair seldom seen falls back on how common its second character is.
+    firsts: Counter = Counter()
+    seconds: Counter = Counter()
     for (label, pair), found in counts.items():
-        totals[label, pair // 100] = totals.get((label, pair // 100), 0) + found
-    return [log_probability(1, a, b, totals) - log_probability(0, a, b, totals) for a in range(n) for b in range(n)]
+        firsts[label, pair // 100] += found
+        seconds[label, pair % 100] += found
+        seconds[label, None] += found
+
+    def log_probability(label: int, a: int, b: int) -> float:
+        common = (seconds[label, b] + 0.5) / (seconds[label, None] + 0.5 * n)
+        return math.log((counts.get((label, a * 100 + b), 0) + n * common) / (firsts[label, a] + n))
+
+    return [log_probability(1, a, b) - log_probability(0, a, b) for a in range(n) for b in range(n)]
 
 
 def randomness(string: Column, model: list[float]) -> Column:
