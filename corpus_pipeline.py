@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenflat.llm import packing, repeated_text, secret_scan, simhash, toxicity
-from screenflat.llm.queries import labelled_documents
+from screenflat.llm.queries import labels_to_learn
 from screenflat.llm.storage import keep, read_corpus
 
 
@@ -27,7 +27,7 @@ def _with_text(rows: DataFrame, text: Column) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents below their language's toxicity threshold."""
-    model = toxicity.fit_toxicity(labelled_documents(read_corpus(spark, root, "documents"), read_corpus(spark, root, "labels")))
+    model = toxicity.fit_toxicity(read_corpus(spark, root, "documents"), labels_to_learn(read_corpus(spark, root, "labels")))
     return toxicity.score_toxicity(docs, model).filter("not rejected").select("doc.*")
 
 

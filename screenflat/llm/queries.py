@@ -47,10 +47,9 @@ def encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return encode_and_decode(read_corpus(spark, root, "documents"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with toxicity labels that may be learnt from: a quarter of
-    all ids is held out."""
-    return docs.select("doc_id", "text", "lang").join(labels.select("doc_id", "toxic").filter(~_held_out()), "doc_id")
+def labels_to_learn(labels: DataFrame) -> DataFrame:
+    """Toxicity labels that may be learnt from: a quarter of all ids is held out."""
+    return labels.select("doc_id", "toxic").filter(~_held_out())
 
 
 def _held_out() -> Column:
@@ -60,7 +59,7 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score; a quarter of the labels is held out."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "text", "lang")
-    scored = score_toxicity(docs, fit_toxicity(labelled_documents(docs, read_corpus(spark, root, "labels"))))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels_to_learn(read_corpus(spark, root, "labels"))))
     return scored.select("doc.doc_id", "score", "rejected").select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "rejected"
     )
