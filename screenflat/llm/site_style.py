@@ -36,6 +36,8 @@ LEAST_IMPORTANCE = 0.3
 PRESENTATION_WEIGHT = 0.1
 # Parts that the pages of one host are dealt to when branches are removed.
 HOST_PARTS = 32
+# Lists of low branches up to this size go to every task whole.
+SENT_CHARACTERS = 10_000_000
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
@@ -172,11 +174,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select(others.alias("page"), host.alias("host"), "html")
     parsed = keep(rows.mapInArrow(_parse, f"page {rows.schema['page'].dataType.simpleString()}, host string, blocks array<{_BLOCK}>"), "page-blocks")
     low = branch_importance(parsed).filter(F.col("importance") < LEAST_IMPORTANCE)
-    low = low.groupBy("host").agg(F.collect_set("branch").alias("low"))
-    # A host may hold a third of all pages: its pages go to many tasks, each
-    # with a copy of the host's short list.
-    low = low.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    dealt = parsed.withColumn("part", (F.monotonically_increasing_id() % HOST_PARTS).cast("int"))
+    low = keep(low.groupBy("host").agg(F.collect_set("branch").alias("low")), "low-branches")
+    size = low.agg(F.sum(F.length("host") + F.length(F.concat_ws("", "low")))).first()[0] or 0
+    if size <= SENT_CHARACTERS:
+        dealt = parsed.join(F.broadcast(low), "host", "left")
+    else:
+        # A host may hold a third of all pages: its pages go to many tasks,
+        # each with a copy of the host's short list.
+        low = low.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        part = (F.monotonically_increasing_id() % HOST_PARTS).cast("int")
+        dealt = parsed.withColumn("part", part).join(low, ["host", "part"], "left")
     kept = F.filter("blocks", lambda b: b["settled"] | F.coalesce(~F.array_contains("low", b["branch"]), F.lit(True)))
     texts = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")
-    return dealt.join(low, ["host", "part"], "left").select("page", F.when(F.size(kept) > 0, texts(kept)).otherwise(texts(F.col("blocks"))).alias("text"))
+    return dealt.select("page", F.when(F.size(kept) > 0, texts(kept)).otherwise(texts(F.col("blocks"))).alias("text"))
