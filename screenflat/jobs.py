@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenflat.operators import cohorts as co
 from screenflat.operators.rules import DYSPLASIA_FORM, PATHOLOGY_FORM, SCREENING_FORM
-from screenflat.plans import incremental, lookups, observations, quality, reports, timelines, versions
-from screenflat.plans.flatten import DEFAULT_AS_OF, flatten_encounters
+from screenflat.plans import care, incremental, lookups, observations, orders, quality, reports, timelines, versions
+from screenflat.plans.flatten import flatten_encounters, gathered_fields
 from screenflat.session import new_run_dir
 from screenflat.sources.tables import load_sources, read_table, stream_source
 from screenflat.streaming import feeds
 
-AS_OF = DEFAULT_AS_OF
+# The day reports are made for.
+AS_OF = dt.date(2024, 6, 30)
 # The time stamped on rows of a build run for reports (any fixed time will do).
 RUN_TS = dt.datetime(2024, 6, 30, 0, 0, 0)
 # The reporting cut-over: the latest mark logged before the current data.
@@ -52,6 +53,24 @@ def form_scoped_flat_encounters(spark: SparkSession, root: str) -> DataFrame:
     return flatten_screening_encounters(spark, root, "form_scoped")
 
 
+def flat_table_build_snapshot(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Build the table for all patients, publish it and log the run; return
+    the published table with its decoded fields gathered in one column."""
+    out = new_run_dir(spark, "flat_table_build_snapshot")
+    run = incremental.build_flat_table(load_sources(spark, root), None, None, out, as_of=as_of)
+    return gathered_fields(spark.read.parquet(run.table_path))
+
+
+def legacy_profile_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The first version's fields of every programme encounter."""
+    return observations.profile_fields(read_table(spark, root, "flat_obs"), "legacy")
+
+
+def form_scoped_profile_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The form-scoped fields of every programme encounter."""
+    return observations.form_scoped_profile_fields(read_table(spark, root, "flat_obs"))
+
+
 def stream_sync_flat_table(spark: SparkSession, root: str, watermark: dt.datetime = SYNC_CUTOFF) -> DataFrame:
     """Publish the table as it stood at ``watermark``, then let a stream of
     changed patient ids (the patients changed after it, landing as files)
@@ -234,20 +253,6 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
     return incremental.run_counts(s, cohort, timeline, written)
 
 
-def rows_written_since(
-    spark: SparkSession,
-    root: str,
-    built: dt.datetime = dt.datetime(2024, 6, 1, 1, 0, 0),
-    synced: dt.datetime = RUN_TS,
-    ts: dt.datetime | None = None,
-) -> DataFrame:
-    """Sync a table built at ``built`` at time ``synced``; rows written after ``ts``."""
-    s = load_sources(spark, root)
-    table = flatten_encounters(s, as_of=AS_OF, run_ts=built)
-    after_sync, _ = incremental.sync_rows(s, table, as_of=AS_OF, run_ts=synced)
-    return incremental.rows_written_since(after_sync, ts or built)
-
-
 def backdated_arrivals(spark: SparkSession, root: str, version: str = co.TABLE_VERSION) -> DataFrame:
     watermark = co.watermark_value(read_table(spark, root, "flat_log"), version)
     return incremental.backdated_arrivals(read_table(spark, root, "flat_obs"), watermark)
@@ -306,6 +311,30 @@ def missed_appointments(
     return reports.missed_appointments(_flat(spark, root), cutoff, grace_days)
 
 
+def screening_recall_list(spark: SparkSession, root: str, cutoff: dt.date = AS_OF) -> DataFrame:
+    return care.screening_recall_list(_flat(spark, root), cutoff)
+
+
+def positive_via_care_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return care.positive_via_care_cascade(_flat(spark, root))
+
+
+# --- orders and results -------------------------------------------------------
+
+
+def encounter_orders(spark: SparkSession, root: str) -> DataFrame:
+    return orders.encounter_orders(read_table(spark, root, "flat_obs"), read_table(spark, root, "flat_orders"))
+
+
+def ordered_test_results(spark: SparkSession, root: str) -> DataFrame:
+    s = load_sources(spark, root)
+    return orders.ordered_test_results(s.flat_obs, s.flat_orders, s.flat_lab_obs)
+
+
+def viral_load_at_screening(spark: SparkSession, root: str) -> DataFrame:
+    return orders.viral_load_at_screening(_flat(spark, root), read_table(spark, root, "flat_lab_obs"))
+
+
 # --- lookups ------------------------------------------------------------------
 
 

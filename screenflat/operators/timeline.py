@@ -313,25 +313,6 @@ def _bucket_edges(rows: DataFrame) -> DataFrame:
     )
 
 
-def attach_orders(df: DataFrame, flat_orders: DataFrame) -> DataFrame:
-    """Add each encounter's ``orders``: its distinct order strings, sorted and
-    joined with " ## ", or NULL.  Orders are combined per encounter before the
-    join, so an encounter with several order rows stays one row."""
-    per_encounter = (
-        flat_orders.where(F.col("orders").isNotNull())
-        .groupBy("encounter_id")
-        .agg(F.array_join(F.array_sort(F.collect_set("orders")), " ## ").alias("orders"))
-    )
-    return df.join(per_encounter, "encounter_id", "left").select(*df.columns, "orders")
-
-
-def attach_demographics(df: DataFrame, person: DataFrame) -> DataFrame:
-    """Add birth date, gender and death date; rows without a person record
-    are dropped (an inner join on the patient)."""
-    people = person.select("person_id", "birthdate", "gender", "death_date")
-    return df.join(people, "person_id", "inner").select(*df.columns, "birthdate", "gender", "death_date")
-
-
 def attach_location(df: DataFrame, clinic_location: DataFrame) -> DataFrame:
     """Add the facility uuid as ``location_uuid``; rows whose location is NULL
     or not a known facility are dropped.  Spark broadcasts the facility table

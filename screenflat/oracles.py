@@ -7,7 +7,7 @@ statements live beside the code of their jobs; this module gathers them.
 from __future__ import annotations
 
 from screenflat.operators import cohorts
-from screenflat.plans import incremental, observations, quality, timelines
+from screenflat.plans import incremental, observations, orders, quality, timelines
 
 
 def reference_sql() -> dict[str, str]:
@@ -32,5 +32,7 @@ def reference_sql() -> dict[str, str]:
         "duplicate_source_rows": quality.DUPLICATE_SOURCE_ROWS_SQL,
         "encounters_without_person": quality.ENCOUNTERS_WITHOUT_PERSON_SQL,
         "unmatched_location_encounters": quality.UNMATCHED_LOCATION_ENCOUNTERS_SQL,
+        "encounter_orders": orders.ENCOUNTER_ORDERS_SQL,
+        "ordered_test_results": orders.ORDERED_TEST_RESULTS_SQL,
         "backdated_arrivals": incremental.BACKDATED_ARRIVALS_SQL,
     }

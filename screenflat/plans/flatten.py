@@ -66,8 +66,6 @@ LINK_COLUMNS = (
     ("next_clinical_rtc_date", "timestamp_ntz"),
 )
 
-DEFAULT_AS_OF = dt.date(2024, 6, 30)
-
 
 def flat_schema(profile: str = "current") -> list[tuple[str, str]]:
     """Output columns of the flat table for a profile, in order, with types."""
@@ -104,16 +102,17 @@ def linked_timeline(
 def flatten_encounters(
     sources: Sources,
     profile: str = "current",
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     cohort: DataFrame | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Flat rows for every eligible patient, or for the patients of ``cohort``.
 
-    ``as_of`` is the run date ages are computed on; ``run_ts`` stamps
-    ``date_created`` (default: now).
+    ``as_of`` is the run date ages are computed on (default: today); ``run_ts``
+    stamps ``date_created`` (default: now).
     """
+    as_of = as_of or dt.date.today()
     run_ts = run_ts or dt.datetime.now()
     linked = linked_timeline(sources, profile, cohort, split_rows)
     forms = linked.where(F.col("is_clinical"))
@@ -135,3 +134,14 @@ def conform_flat_schema(df: DataFrame, profile: str, run_ts: dt.datetime) -> Dat
     for name, spark_type in flat_schema(profile):
         cols.append(values.get(name, F.col(name)).cast(spark_type).alias(name))
     return df.select(*cols)
+
+
+def gathered_fields(flat: DataFrame, profile: str = "current") -> DataFrame:
+    """The flat table with its decoded fields in one column: ``form_fields``
+    lists those that are not NULL as ``column=value``, in column order."""
+    present = [F.concat(F.lit(f"{r.column}="), F.col(r.column).cast("string")) for r in profile_rules(profile)]
+    return flat.select(
+        *[name for name, _ in HEADER_COLUMNS],
+        F.array_compact(F.array(*present)).alias("form_fields"),
+        *[F.col(name + LINK_SUFFIX).alias(name) for name, _ in LINK_COLUMNS],
+    )

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 
 from screenflat.operators.cohorts import (
     TABLE_VERSION,
+    backfill_slice,
     changed_patients,
     exclude_test_patients,
+    pending_patients,
     source_high_water_mark,
     watermark_value,
 )
-from screenflat.plans.flatten import DEFAULT_AS_OF, flatten_encounters
+from screenflat.plans.flatten import flatten_encounters
 from screenflat.sources.tables import SOURCE_SCHEMAS, Sources
 
 RUN_LOG_SCHEMA = SOURCE_SCHEMAS["flat_log"]
@@ -129,7 +132,7 @@ def build_flat_table(
     cohort: DataFrame | None,
     out_dir: str,
     profile: str = "current",
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     version: str = TABLE_VERSION,
 ) -> RunResult:
@@ -163,7 +166,7 @@ def sync_rows(
     sources: Sources,
     target: DataFrame,
     profile: str = "current",
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     version: str = TABLE_VERSION,
 ) -> tuple[DataFrame, DataFrame]:
@@ -171,8 +174,15 @@ def sync_rows(
 
     With no logged watermark every patient is rebuilt.
     """
+    changed = patients_to_sync(sources, version)
+    rows = flatten_encounters(sources, profile, as_of, run_ts, changed)
+    return replace_patients(target, changed, rows), changed
+
+
+def patients_to_sync(sources: Sources, version: str = TABLE_VERSION, pending: DataFrame | None = None) -> DataFrame:
+    """Patients changed since the last logged mark, and those still pending."""
     watermark = watermark_value(sources.flat_log, version)
-    changed = changed_patients(
+    return changed_patients(
         watermark,
         sources.encounter,
         sources.flat_obs,
@@ -180,9 +190,8 @@ def sync_rows(
         sources.flat_orders,
         sources.person,
         sources.person_attribute,
+        pending,
     ).select("person_id")
-    rows = flatten_encounters(sources, profile, as_of, run_ts, changed)
-    return replace_patients(target, changed, rows), changed
 
 
 def sync_flat_table(
@@ -190,19 +199,29 @@ def sync_flat_table(
     target: DataFrame,
     out_dir: str,
     profile: str = "current",
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     version: str = TABLE_VERSION,
+    pending: DataFrame | None = None,
 ) -> RunResult:
     """Recompute every changed patient, publish the new snapshot, then log the
-    high-water mark captured before reading."""
+    high-water mark captured before reading.
+
+    The patients to recompute, those left ``pending`` by a stopped run
+    included, are first written to ``<out_dir>/pending``.  If this run stops
+    before ``<out_dir>/log`` is complete, they are the next run's ``pending``.
+    The next sync reads the table and the log that this one published.
+    """
     spark = sources.flat_obs.sparkSession
     started = run_ts or dt.datetime.now()
     t0 = time.monotonic()
     high_water = source_high_water_mark(sources.flat_obs).first()["high_water_mark"]
-    table, _ = sync_rows(sources, target, profile, as_of, started, version)
+    pending_path = os.path.join(out_dir, "pending")
+    _publish(patients_to_sync(sources, version, pending), pending_path)
+    cohort = spark.read.parquet(pending_path)
+    rows = flatten_encounters(sources, profile, as_of, started, cohort)
     table_path = os.path.join(out_dir, "table")
-    _publish(table, table_path)
+    _publish(replace_patients(target, cohort, rows), table_path)
     seconds = int(time.monotonic() - t0)
     log = run_log_append(sources.flat_log, run_log_row(spark, started, seconds, high_water, version, True))
     log_path = os.path.join(out_dir, "log")
@@ -210,9 +229,59 @@ def sync_flat_table(
     return RunResult(table_path, log_path, started, high_water, seconds)
 
 
+def build_queued_patients(
+    sources: Sources,
+    target: DataFrame,
+    out_dir: str,
+    slice_size: int = 100_000,
+    profile: str = "current",
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
+    version: str = TABLE_VERSION,
+) -> RunResult:
+    """Rebuild the patients of the build queue slice by slice, then publish the
+    table with their new rows and log the run without a mark.
+
+    Each slice writes its own rows to ``<out_dir>/rows`` and then its patients
+    to ``<out_dir>/done``, which takes them off the queue.  A build that
+    stopped goes on with the patients left when it is called again with the
+    same folder; rows of an unfinished slice are never read.
+    """
+    spark = sources.flat_obs.sparkSession
+    started = run_ts or dt.datetime.now()
+    t0 = time.monotonic()
+    queue = pending_patients(sources.build_queue, sources.person_attribute)
+    rows_dir, done_dir = os.path.join(out_dir, "rows"), os.path.join(out_dir, "done")
+    no_one = queue.limit(0)
+    no_one.write.mode("ignore").parquet(os.path.join(done_dir, "slice=none"))
+
+    def done() -> DataFrame:
+        return spark.read.schema("person_id bigint, slice string").parquet(done_dir)
+
+    while True:
+        left = queue.join(done().select("person_id"), "person_id", "left_anti")
+        if left.isEmpty():
+            break
+        name = f"slice=s{uuid.uuid4().hex}"
+        cohort = backfill_slice(left, slice_size).where("in_slice").select("person_id")
+        _publish(flatten_encounters(sources, profile, as_of, started, cohort), os.path.join(rows_dir, name))
+        _publish(cohort, os.path.join(done_dir, name))
+    table = target
+    if not queue.isEmpty():
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in target.schema)
+        rows = spark.read.schema(f"{columns}, slice string").parquet(rows_dir)
+        rows = rows.join(done(), ["person_id", "slice"], "left_semi").select(*target.columns)
+        table = replace_patients(target, queue, rows)
+    table_path, log_path = os.path.join(out_dir, "table"), os.path.join(out_dir, "log")
+    _publish(table, table_path)
+    seconds = int(time.monotonic() - t0)
+    _publish(run_log_append(sources.flat_log, run_log_row(spark, started, seconds, None, version, False)), log_path)
+    return RunResult(table_path, log_path, started, None, seconds)
+
+
 def rows_written_since(flat: DataFrame, ts: dt.datetime) -> DataFrame:
     """Rows rewritten after ``ts``, for downstream consumers."""
-    return flat.where(F.col("date_created") > F.lit(ts).cast("timestamp")).select(
+    return flat.where(F.col("date_created") > F.lit(ts)).select(
         "encounter_id", "person_id", "date_created"
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from screenflat.operators.cohorts import exclude_test_patients
-from screenflat.plans.flatten import DEFAULT_AS_OF, flatten_encounters
+from screenflat.plans.flatten import flatten_encounters
 from screenflat.plans.incremental import replace_patients
 from screenflat.sources.tables import Sources
 
@@ -64,7 +64,7 @@ def start_stream_sync(
     table_dir: str,
     checkpoint: str,
     profile: str = "current",
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Refresh the patients named by the streaming DataFrame ``changes``

@@ -4,18 +4,32 @@ rows rewritten by a sync, the counts a build reports, and the shadow diff."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
+from pyspark.sql import functions as F
 
 from screenflat import jobs
+from screenflat.operators.cohorts import pending_patients
+from screenflat.plans import incremental
 from screenflat.plans.flatten import flatten_encounters
 from screenflat.plans.versions import primary_sources_as_of
 from screenflat.sources.tables import load_sources, read_table
 
-RUN = dt.datetime(2024, 6, 30)
+BUILT, RUN = dt.datetime(2024, 6, 1, 1), dt.datetime(2024, 6, 30)
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.drop("date_created").collect())
 
 
 def test_rows_written_since_are_the_changed_patients_rows(spark, smoke_dir):
-    got = jobs.rows_written_since(spark, smoke_dir)
+    sources, out = load_sources(spark, smoke_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    before = flatten_encounters(sources, run_ts=BUILT)
+    run = incremental.sync_flat_table(sources, before, os.path.join(out, "sync"), run_ts=RUN)
+    got = incremental.rows_written_since(spark.read.parquet(run.table_path), BUILT)
+    # The log that the sync published holds the mark for the next one.
+    assert spark.read.parquet(run.log_path).agg(F.max("date_updated")).first()[0] >= run.high_water
     changed = {r["person_id"] for r in jobs.changed_patients(spark, smoke_dir).collect()}
     full = flatten_encounters(load_sources(spark, smoke_dir), run_ts=RUN).toPandas()
     expected = sorted(full[full.person_id.isin(changed)].encounter_id)
@@ -57,3 +71,39 @@ def test_shadow_diff(spark, smoke_dir):
         assert (got[eid]["side"], list(got[eid]["changed_columns"])) == (side, diff)
     assert all(got[e]["person_id"] == (s[e] if e in s else p[e])["person_id"] for e in got)
 
+
+
+def test_pending_patients_get_their_rows_back(spark, smoke_dir):
+    sources, out = load_sources(spark, smoke_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pending = pending_patients(sources.build_queue, sources.person_attribute)
+    full = flatten_encounters(sources, run_ts=BUILT)
+    before = incremental.delete_patient_rows(full, pending)
+    run = incremental.sync_flat_table(sources, before, os.path.join(out, "sync"), run_ts=RUN, pending=pending)
+    assert before.count() < full.count()
+    assert _rows(spark.read.parquet(run.table_path)) == _rows(full)
+
+
+def test_queue_build_in_slices_goes_on_after_a_stop(spark, smoke_dir, monkeypatch):
+    sources, out = load_sources(spark, smoke_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    queue = pending_patients(sources.build_queue, sources.person_attribute)
+    size = queue.count() // 2 + 1
+    full = flatten_encounters(sources, run_ts=BUILT)
+    before = incremental.delete_patient_rows(full, queue)
+    publish, calls = incremental._publish, []
+
+    def stopping(df, path):
+        calls.append(path)
+        if len(calls) == 4:  # the second slice has rows but is not marked as done
+            raise RuntimeError("stopped")
+        publish(df, path)
+
+    monkeypatch.setattr(incremental, "_publish", stopping)
+    try:
+        incremental.build_queued_patients(sources, before, out, slice_size=size, run_ts=RUN)
+    except RuntimeError:
+        pass
+    assert len(calls) == 4
+    run = incremental.build_queued_patients(sources, before, out, slice_size=size, run_ts=RUN)
+    assert len(calls) == 8  # one slice again, then the table and the log
+    assert _rows(spark.read.parquet(run.table_path)) == _rows(full)
+    assert spark.read.parquet(run.log_path).where(F.col("date_created") == F.lit(RUN)).first()["date_updated"] is None
