@@ -340,7 +340,8 @@ def viral_load_at_screening(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_history(spark: SparkSession, root: str) -> DataFrame:
     """The flat history of every patient waiting in the build queue."""
-    return lookups.patient_history(_flat(spark, root), read_table(spark, root, "build_queue"))
+    queue = read_table(spark, root, "build_queue")
+    return lookups.patient_history(_flat(spark, root, cohort=queue), queue)
 
 
 def encounters_in_period(
@@ -394,7 +395,7 @@ def duplicate_source_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_code_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return versions.profile_code_comparison(read_table(spark, root, "flat_obs"))
+    return versions.profile_code_comparison(load_sources(spark, root))
 
 
 def screening_shadow_build_diff(spark: SparkSession, root: str, cutoff: dt.datetime = SYNC_CUTOFF) -> DataFrame:

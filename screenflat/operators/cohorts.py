@@ -14,6 +14,9 @@ from screenflat.operators.ranking import global_row_number
 # The person attribute type that marks a test (dummy) patient.
 TEST_PATIENT_ATTRIBUTE = 28
 
+# Test patients' ids that are sent to every task (8 MB of ids).
+MOST_SENT_IDS = 1_000_000
+
 # This table version, as it is named in the run log.
 TABLE_VERSION = "flat_cervical_screening_v1.1"
 
@@ -39,6 +42,18 @@ def exclude_test_patients(df: DataFrame, person_attribute: DataFrame, key: str =
     return df.join(test_ids, key, "left_anti").select(*df.columns)
 
 
+def exclude_test_rows(tables: list[DataFrame], person_attribute: DataFrame) -> list[DataFrame]:
+    """Drop test patients from large tables before any work on their rows.
+
+    Up to ``MOST_SENT_IDS`` ids (counted first, from the attributes alone) go to
+    every task, so the tables are not shuffled; beyond that Spark picks the join.
+    """
+    ids = test_patient_ids(person_attribute).select("person_id")
+    if ids.limit(MOST_SENT_IDS + 1).count() <= MOST_SENT_IDS:
+        ids = F.broadcast(ids)
+    return [t.join(ids, "person_id", "left_anti").select(*t.columns) for t in tables]
+
+
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:
     """Keep the rows of the cohort's patients (a semi join)."""
     return df.join(cohort.select("person_id"), "person_id", "left_semi").select(*df.columns)

@@ -8,11 +8,13 @@ patient, so one hash exchange and one sort serve all of them.
 
 Hot patients.  Shared records (a training dummy, an "unregistered client")
 can hold a large share of all rows.  A window over one patient is one task,
-so such patients are split: a patient with more than ``split_rows`` rows is
-cut into about ``rows / split_rows`` buckets of consecutive days, the windows
-run per (patient, bucket), and the few rows at bucket edges are completed from
-a per-bucket summary.  The summary has at most ``2 * N / split_rows`` rows for
-``N`` timeline rows, which bounds what is broadcast.
+so a patient's timeline is cut wherever a hash of the row's id is divisible by
+``split_rows``: ranges then hold about that many rows, also within one day, and
+few ordinary patients are cut at all.  The windows run per (patient, range), and
+the rows at the ends of ranges are completed from one summary row per range.
+Cuts and summary have about ``2 * N / split_rows`` rows for ``N`` timeline rows,
+which bounds what is broadcast.  All of it is part of the plan: nothing runs
+before the result is asked for.
 """
 
 from __future__ import annotations
@@ -43,11 +45,10 @@ TIMELINE_COLUMNS = (
     "sort_index",
 )
 
-# Patients with more rows than this are split into buckets of consecutive days.
+# About how many rows of one patient a task takes.
 DEFAULT_SPLIT_ROWS = 1_000_000
 
 _ORDER = ("_day", "sort_index", "encounter_datetime", "encounter_id")
-_HOT_SCHEMA = "person_id bigint, _buckets int, _first_day date, _span int"
 _EDGE_COLUMNS = (
     "_edge_prev",
     "_edge_next",
@@ -129,54 +130,56 @@ def _order_cols() -> list[Column]:
     return [F.col(c) for c in _ORDER]
 
 
-def hot_patients(timeline: DataFrame, split_rows: int) -> DataFrame:
-    """Patients with more than ``split_rows`` timeline rows, with their bucket
-    count and day range.  At most ``N / split_rows`` rows for ``N`` timeline
-    rows; the aggregate reads only the patient and time columns."""
-    return (
-        timeline.groupBy("person_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(F.to_date("encounter_datetime")).alias("_first_day"),
-            F.max(F.to_date("encounter_datetime")).alias("_last_day"),
-        )
-        .where(F.col("_n") > split_rows)
-        .select(
-            "person_id",
-            F.ceil(F.col("_n") / split_rows).cast("int").alias("_buckets"),
-            "_first_day",
-            (F.datediff("_last_day", "_first_day") + 1).alias("_span"),
-        )
-    )
+def timeline_cuts(rows: DataFrame, split_rows: int) -> DataFrame:
+    """Where patients are cut: the places in the order (``_cuts``) of one row in
+    ``split_rows``, drawn by a hash of its id.  Reads only ids and times."""
+    drawn = rows.where(F.pmod(F.xxhash64("encounter_id", "sort_index"), F.lit(split_rows)) == 0)
+    return drawn.groupBy("person_id").agg(F.collect_set(F.struct(*_order_cols())).alias("_cuts"))
 
 
-def _with_buckets(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Add ``_bucket``: 0 for ordinary patients; for hot patients, a range of
-    consecutive days, so buckets follow the timeline order."""
-    if hot is None:
-        return rows.withColumns({"_bucket": F.lit(0), "_hot": F.lit(False)})
-    joined = rows.join(F.broadcast(hot), "person_id", "left")
-    bucket = F.floor(F.datediff("_day", "_first_day") * F.col("_buckets") / F.col("_span"))
-    return joined.withColumns(
-        {
-            "_bucket": F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(bucket).cast("int"),
-            "_hot": F.col("_buckets").isNotNull(),
-        }
-    ).drop("_buckets", "_first_day", "_span")
+def _with_ranges(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add ``_range``: how many of the patient's cuts lie at or before the row."""
+    place = F.struct(*_order_cols())
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= place))
+    joined = rows.join(F.broadcast(cuts), "person_id", "left")
+    return joined.withColumn("_range", F.when(F.col("_cuts").isNull(), 0).otherwise(passed)).drop("_cuts")
+
+
+def _per_range(people: DataFrame, cuts: DataFrame) -> DataFrame:
+    """One row of ``people`` for each range of the patient's timeline."""
+    last = F.when(F.col("_cuts").isNull(), 0).otherwise(F.size("_cuts"))
+    joined = people.join(F.broadcast(cuts), "person_id", "left")
+    return joined.withColumn("_range", F.explode(F.sequence(F.lit(0), last))).drop("_cuts")
 
 
 def _window_sql(expr: str, frame: str = "") -> Column:
     return F.expr(
-        f"{expr} OVER (PARTITION BY person_id, _bucket "
+        f"{expr} OVER (PARTITION BY person_id, _range "
         f"ORDER BY _day, sort_index, encounter_datetime, encounter_id {frame})"
     )
 
 
+def _with_link_values(timeline: DataFrame, rtc_col: str | None) -> DataFrame:
+    """Add what a link takes from a row (``_row``) and a clinical row (``_clin``)."""
+    rtc = F.col(rtc_col) if rtc_col else F.lit(None).cast("timestamp_ntz")
+    when = F.col("encounter_datetime").alias("datetime")
+    clinical = F.struct(when, F.col("location_id").alias("location_id"), rtc.alias("rtc_date"))
+    return timeline.withColumns(
+        {
+            "_day": F.to_date("encounter_datetime"),
+            "_row": F.struct(when, F.col("encounter_type").alias("type")),
+            "_clin": F.when(F.col("is_clinical"), clinical),
+        }
+    )
+
+
 def link_timeline(
     timeline: DataFrame,
     rtc_col: str | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     drop_duplicate_rows: bool = True,
+    people: DataFrame | None = None,
+    slim: DataFrame | None = None,
 ) -> DataFrame:
     """Order each patient's timeline and attach all neighbour links.
 
@@ -184,7 +187,11 @@ def link_timeline(
     ``encounter_type``, ``location_id``, ``is_clinical``, ``sort_index`` and
     optionally ``rtc_col`` (the return-to-clinic date carried by clinical
     links).  Exact copies of a row (same encounter id and class) count once
-    when ``drop_duplicate_rows`` is set.
+    when ``drop_duplicate_rows`` is set.  With ``people`` (one row per
+    ``person_id``), only its patients stay and its columns are added; the join
+    reuses the partitioning and order of the windows.  ``slim`` holds all
+    rows of these patients without other fields, and may hold more patients; it
+    tells where patients are cut (default: ``timeline`` itself).
 
     Added columns:
 
@@ -200,30 +207,12 @@ def link_timeline(
     The three clinical values of a link always come from one row, so a nearest
     clinical row without a return date gives NULL, never an older date.
     """
-    rtc = F.col(rtc_col) if rtc_col else F.lit(None).cast("timestamp_ntz")
-    rows = timeline.withColumns(
-        {
-            "_day": F.to_date("encounter_datetime"),
-            "_row": F.struct(
-                F.col("encounter_datetime").alias("datetime"), F.col("encounter_type").alias("type")
-            ),
-            "_clin": F.when(
-                F.col("is_clinical"),
-                F.struct(
-                    F.col("encounter_datetime").alias("datetime"),
-                    F.col("location_id").alias("location_id"),
-                    rtc.alias("rtc_date"),
-                ),
-            ),
-        }
-    )
-    hot_rows = hot_patients(timeline, split_rows).collect()  # bounded: N / split_rows
-    hot = timeline.sparkSession.createDataFrame(hot_rows, _HOT_SCHEMA) if hot_rows else None
-    rows = _with_buckets(rows, hot)
+    rows = _with_link_values(timeline, rtc_col)
+    slim = rows if slim is None else _with_link_values(slim, rtc_col)
+    cuts = timeline_cuts(slim, split_rows)
     # Every window below has the same partitioning and order, so Spark plans one
-    # exchange on (patient, bucket) and one sort for all of them.  With no hot
-    # patient the bucket is a constant and the exchange is on the patient alone,
-    # which later joins on the patient reuse.
+    # exchange on (patient, range) and one sort for all of them.
+    rows = _with_ranges(rows, cuts)
 
     if drop_duplicate_rows:
         prev_key = _window_sql("lag(struct(encounter_id, sort_index))")
@@ -233,7 +222,7 @@ def link_timeline(
     local = rows.withColumns(
         {
             "_seq": _window_sql("row_number()"),
-            "_n": F.expr("count(1) OVER (PARTITION BY person_id, _bucket)"),
+            "_n": F.expr("count(1) OVER (PARTITION BY person_id, _range)"),
             "_prev": _window_sql("lag(_row)"),
             "_next": _window_sql("lead(_row)"),
             "_prev_clin": _window_sql("lag(_clin) IGNORE NULLS"),
@@ -244,13 +233,12 @@ def link_timeline(
         }
     )
 
-    if hot is None:
-        linked = local.withColumns({c: F.lit(None) for c in _EDGE_COLUMNS})
-    else:
-        # The filter is on a column the windows do not partition by, so it stays
-        # above them and this branch reuses the same shuffle output.
-        edges = _bucket_edges(local.where(F.col("_hot")))
-        linked = local.join(F.broadcast(edges), ["person_id", "_bucket"], "left")
+    # Spark moves the semi join below the decoding of the return date.
+    of_cut_patients = slim.join(F.broadcast(cuts.select("person_id")), "person_id", "left_semi")
+    edges = _range_edges(_with_ranges(of_cut_patients, cuts), drop_duplicate_rows)
+    linked = local.join(F.broadcast(edges), ["person_id", "_range"], "left")
+    if people is not None:
+        linked = linked.join(_per_range(people, cuts), ["person_id", "_range"])
 
     prev = F.coalesce("_prev", "_edge_prev")
     nxt = F.coalesce("_next", "_edge_next")
@@ -280,36 +268,37 @@ def link_timeline(
     return out.drop(*helper)
 
 
-def _bucket_edges(rows: DataFrame) -> DataFrame:
-    """Per (hot patient, bucket): what lies in earlier and later buckets.
-
-    One row per bucket of a split patient: at most ``2 * N / split_rows`` rows.
-    """
+def _range_edges(rows: DataFrame, drop_duplicate_rows: bool) -> DataFrame:
+    """Per (patient, range) of cut patients: what lies in earlier and later ranges."""
     key = F.struct(*_order_cols())
+    if drop_duplicate_rows:
+        rows = rows.groupBy("person_id", "_range", "is_clinical", *_ORDER).agg(
+            F.max("_row").alias("_row"), F.max("_clin").alias("_clin")
+        )
 
     def keyed(value: Column) -> Column:
         return F.struct(key.alias("k"), value.alias("v"))
 
     clinical = F.col("is_clinical")
-    per_bucket = rows.groupBy("person_id", "_bucket").agg(
+    per_range = rows.groupBy("person_id", "_range").agg(
         F.min(keyed(F.col("_row"))).alias("_first"),
         F.max(keyed(F.col("_row"))).alias("_last"),
         F.min(F.when(clinical, keyed(F.col("_clin")))).alias("_first_clin"),
         F.max(F.when(clinical, keyed(F.col("_clin")))).alias("_last_clin"),
-        F.count(F.lit(1)).alias("_bucket_rows"),
+        F.count(F.lit(1)).alias("_range_rows"),
     )
-    w = Window.partitionBy("person_id").orderBy("_bucket")
+    w = Window.partitionBy("person_id").orderBy("_range")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     after = w.rowsBetween(1, Window.unboundedFollowing)
-    return per_bucket.select(
+    return per_range.select(
         "person_id",
-        "_bucket",
+        "_range",
         F.lag("_last").over(w)["v"].alias("_edge_prev"),
         F.lead("_first").over(w)["v"].alias("_edge_next"),
         F.last("_last_clin", ignorenulls=True).over(before)["v"].alias("_edge_prev_clin"),
         F.first("_first_clin", ignorenulls=True).over(after)["v"].alias("_edge_next_clin"),
-        F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_rows").over(Window.partitionBy("person_id")).alias("_total"),
+        F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_range_rows").over(Window.partitionBy("person_id")).alias("_total"),
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenflat.functions.dates import age_on
-from screenflat.operators.cohorts import exclude_test_patients, restrict_to_cohort
+from screenflat.operators.cohorts import exclude_test_patients, exclude_test_rows, restrict_to_cohort
 from screenflat.operators.decode import decode_fields
 from screenflat.operators.rules import RTC_COLUMN, profile_rules
 from screenflat.operators.timeline import (
@@ -74,29 +74,28 @@ def flat_schema(profile: str = "current") -> list[tuple[str, str]]:
     return list(HEADER_COLUMNS) + fields + links
 
 
-def eligible_people(person: DataFrame, person_attribute: DataFrame, as_of: dt.date) -> DataFrame:
-    """Patients that may appear in the flat table, with their age on ``as_of``:
-    every person record except test patients.  Voided or dead persons stay."""
-    people = person.select("person_id", age_on(F.col("birthdate"), as_of).alias("age"))
-    return exclude_test_patients(people, person_attribute)
-
-
 def linked_timeline(
     sources: Sources,
     profile: str = "current",
     cohort: DataFrame | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
+    people: DataFrame | None = None,
 ) -> DataFrame:
-    """Decoded form rows and lab rows of every patient (or of ``cohort``),
-    ordered and linked.  Test patients are still present."""
+    """Decoded form rows and lab rows of every patient (or of ``cohort``) but
+    test patients, ordered and linked; see ``link_timeline`` for ``people``."""
     forms = scan_form_encounters(sources.flat_obs)
     labs = scan_lab_events(sources.flat_lab_obs).drop("obs", "obs_datetimes")
-    if cohort is not None:
-        forms = restrict_to_cohort(forms, cohort)
-        labs = restrict_to_cohort(labs, cohort)
-    decoded = decode_fields(spread_for_cpu_work(forms), profile)
-    timeline = union_timeline(decoded, labs)
-    return link_timeline(timeline, rtc_col=RTC_COLUMN[profile], split_rows=split_rows)
+    # Patients are cut over all rows: a few cuts too many cost less than
+    # finding the cohort or the test patients again.
+    rtc = RTC_COLUMN[profile]
+    slim = union_timeline(decode_fields(forms, [r for r in profile_rules(profile) if r.column == rtc]), labs)
+    if cohort is None:
+        forms, labs = exclude_test_rows([forms, labs], sources.person_attribute)
+    else:
+        cohort = exclude_test_patients(cohort.select("person_id"), sources.person_attribute)
+        forms, labs = restrict_to_cohort(forms, cohort), restrict_to_cohort(labs, cohort)
+    decoded = decode_fields(spread_for_cpu_work(forms, scan=sources.flat_obs), profile)
+    return link_timeline(union_timeline(decoded, labs), rtc, split_rows, people=people, slim=slim)
 
 
 def flatten_encounters(
@@ -114,11 +113,10 @@ def flatten_encounters(
     """
     as_of = as_of or dt.date.today()
     run_ts = run_ts or dt.datetime.now()
-    linked = linked_timeline(sources, profile, cohort, split_rows)
-    forms = linked.where(F.col("is_clinical"))
-    people = eligible_people(sources.person, sources.person_attribute, as_of)
-    with_people = forms.join(people, "person_id", "inner")
-    placed = attach_location(with_people, sources.clinic_location)
+    # Every person record but test patients; voided or dead persons stay.
+    people = sources.person.select("person_id", age_on(F.col("birthdate"), as_of).alias("age"))
+    linked = linked_timeline(sources, profile, cohort, split_rows, people)
+    placed = attach_location(linked.where(F.col("is_clinical")), sources.clinic_location)
     return conform_flat_schema(placed, profile, run_ts)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenflat.operators.cohorts import exclude_test_patients
+from screenflat.operators.cohorts import exclude_test_rows
 from screenflat.operators.decode import decode_fields
 from screenflat.operators.rules import RTC_COLUMN, profile_rules
 from screenflat.operators.timeline import (
@@ -53,9 +53,9 @@ def linked_rows(
     split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Every non-test patient's timeline, ordered and linked (copies once)."""
-    timeline = rtc_timeline(flat_obs, flat_lab_obs, profile)
-    linked = link_timeline(timeline, rtc_col=RTC_COLUMN[profile], split_rows=split_rows)
-    return exclude_test_patients(linked, person_attribute)
+    timeline = rtc_timeline(*exclude_test_rows([flat_obs, flat_lab_obs], person_attribute), profile)
+    slim = rtc_timeline(flat_obs, flat_lab_obs, profile)
+    return link_timeline(timeline, rtc_col=RTC_COLUMN[profile], split_rows=split_rows, slim=slim)
 
 
 def patient_timeline_order(linked: DataFrame) -> DataFrame:

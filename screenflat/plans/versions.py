@@ -9,68 +9,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenflat.functions.dates import instant
-
+from screenflat.operators.cohorts import exclude_test_rows
 from screenflat.operators.decode import field_column, with_entries
-from screenflat.operators.rules import CODED, PROFILES, PROGRAMME_FORMS
-from screenflat.plans.observations import distinct_encounters
-
-PROFILE_ORDER = ("legacy", "form_scoped", "current")
-
-
-def shared_coded_fields() -> list[str]:
-    """Field names that appear in at least two profiles and are coded in at
-    least one: the columns whose codes a migration has to translate."""
-    names: dict[str, list[str]] = {}
-    coded: set[str] = set()
-    for profile in PROFILE_ORDER:
-        for rule in PROFILES[profile]:
-            names.setdefault(rule.column, []).append(profile)
-            if rule.kind == CODED:
-                coded.add(rule.column)
-    return [n for n, ps in names.items() if len(ps) >= 2 and n in coded]
+from screenflat.operators.rules import ALWAYS_NULL, CODED, PROFILES, PROGRAMME_FORMS, FieldRule
+from screenflat.plans.observations import ROW_KEY, drop_copies, with_row_key
+from screenflat.sources.tables import Sources
+
+OLDER_PROFILES = ("legacy", "form_scoped")
+
+
+def coded_fields() -> list[FieldRule]:
+    """The current profile's coded fields: those whose codes a migration translates."""
+    return [r for r in PROFILES["current"] if r.kind == CODED]
+
+
+def older_rule(rule: FieldRule, profile: str) -> FieldRule | None:
+    """The field of an older profile that reads the same concept on the same
+    form, whatever its name.  Of several, the one named alike, then a coded one,
+    then the one that shares most answers."""
+    forms, answers = set(rule.forms or PROGRAMME_FORMS), {a for a, _ in rule.answers}
+    stem = rule.column.removeprefix("dysp_").removeprefix("gynp_")
+    alike = [
+        r
+        for r in PROFILES[profile]
+        if r.kind != ALWAYS_NULL
+        and (r.column == rule.column or (r.concept == rule.concept and (r.forms is None or forms & set(r.forms))))
+    ]
+    return max(
+        alike,
+        key=lambda r: (r.column == rule.column, r.column == stem, r.kind == CODED, len(answers & {a for a, _ in r.answers})),
+        default=None,
+    )
 
 
-def profile_code_comparison(flat_obs: DataFrame) -> DataFrame:
-    """For every programme encounter and shared coded field, the value each
-    profile decodes, counted per combination.
+def profile_code_comparison(sources: Sources) -> DataFrame:
+    """What the three profiles make of the same encounters, per coded field.
 
-    One row per (field, form, legacy value, form-scoped value, current value)
-    with the number of encounters and whether the current value equals each
-    older one.  Every encounter is decoded under all three profiles in the
-    same projection, so the packed strings are parsed once.
+    Covers the encounters that reach the flat table.  One row per (field, form,
+    legacy value, form-scoped value, current value) with the names the older
+    profiles give the field (NULL: none reads it), the number of encounters, and
+    whether the current value equals each older one.  Every encounter is decoded
+    under all profiles in one projection, so the packed strings are parsed once.
     """
-    rows = with_entries(
-        distinct_encounters(flat_obs, PROGRAMME_FORMS).select("encounter_id", "encounter_type", "obs", "obs_datetimes")
-    )
-    by_name = {p: {r.column: r for r in PROFILES[p]} for p in PROFILE_ORDER}
-    triples = []
-    for name in shared_coded_fields():
-        values = []
-        for p in PROFILE_ORDER:
-            rule = by_name[p].get(name)
-            if rule is None:
-                values.append(F.lit(None).cast("string"))
-            else:
-                values.append(field_column(rule).cast("string"))
-        triples.append(
-            F.struct(
-                F.lit(name).alias("field"),
-                values[0].alias("legacy_value"),
-                values[1].alias("form_scoped_value"),
-                values[2].alias("current_value"),
-            )
-        )
+    forms = sources.flat_obs.where(F.col("encounter_type").isin(list(PROGRAMME_FORMS)))
+    (forms,) = exclude_test_rows([forms], sources.person_attribute)
+    forms = forms.join(sources.clinic_location.select("location_id"), "location_id", "left_semi")
+    forms = forms.join(sources.person.select("person_id"), "person_id", "left_semi")
+    rows = with_entries(with_row_key(forms).select("encounter_id", "encounter_type", "obs", "obs_datetimes", ROW_KEY))
+    compared = []
+    for rule in coded_fields():
+        older = [(p, older_rule(rule, p)) for p in OLDER_PROFILES]
+        names = [F.lit(r.column if r else None).cast("string").alias(f"{p}_field") for p, r in older]
+        values = [(field_column(r) if r else F.lit(None)).cast("string").alias(f"{p}_value") for p, r in older]
+        current = field_column(rule).cast("string").alias("current_value")
+        of_form = F.col("encounter_type").isin(list(rule.forms or PROGRAMME_FORMS))
+        compared.append(F.when(of_form, F.struct(F.lit(rule.column).alias("field"), *names, *values, current)))
+    decoded = drop_copies(rows.select("encounter_id", "encounter_type", ROW_KEY, F.array_compact(F.array(*compared)).alias("_f")))
     # The outer generator keeps an inferred non-empty test (which would
-    # re-decode every field) from being pushed below the de-duplication.
-    exploded = rows.select("encounter_type", F.inline_outer(F.array(*triples))).where(F.col("field").isNotNull())
+    # decode every field again) from being pushed below the de-duplication.
+    exploded = decoded.select("encounter_type", F.inline_outer("_f")).where(F.col("field").isNotNull())
     counted = exploded.groupBy(
-        "field", "encounter_type", "legacy_value", "form_scoped_value", "current_value"
+        "field", "encounter_type", "legacy_field", "form_scoped_field", "legacy_value", "form_scoped_value", "current_value"
     ).agg(F.count(F.lit(1)).alias("n_encounters"))
     return counted.withColumns(
-        {
-            "legacy_equals_current": F.col("legacy_value").eqNullSafe(F.col("current_value")),
-            "form_scoped_equals_current": F.col("form_scoped_value").eqNullSafe(F.col("current_value")),
-        }
+        {f"{p}_equals_current": F.col(f"{p}_value").eqNullSafe(F.col("current_value")) for p in OLDER_PROFILES}
     )
 
 

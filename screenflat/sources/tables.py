@@ -76,15 +76,17 @@ def load_sources(spark: SparkSession, root: str) -> Sources:
     return Sources(**{name: read_table(spark, root, name) for name in SOURCE_SCHEMAS})
 
 
-def spread_for_cpu_work(df: DataFrame) -> DataFrame:
+def spread_for_cpu_work(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work (decoding)
     when the scan produced fewer splits than there are cores.
 
     Large inputs already have many more splits than cores and are returned
     unchanged; a table stored as a few big row groups is redistributed round
-    robin, which is cheap next to decoding it on a handful of cores.
+    robin, which is cheap next to decoding it on a handful of cores.  Where
+    ``df`` joins or groups, pass the table it reads as ``scan``: its splits are
+    counted without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (df if scan is None else scan).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)

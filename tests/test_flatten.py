@@ -17,7 +17,7 @@ def test_profile_column_counts():
 
 
 def test_worked_example(spark):
-    flat = flatten_encounters(worked_example(spark), run_ts=T(2024, 6, 30))
+    flat = flatten_encounters(worked_example(spark), as_of=dt.date(2024, 6, 30), run_ts=T(2024, 6, 30))
     rows = {r["encounter_id"]: r for r in flat.collect()}
     assert sorted(rows) == [101, 102, 103]
     assert [f.name for f in flat.schema.fields] == [n for n, _ in flat_schema("current")]
