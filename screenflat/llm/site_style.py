@@ -6,15 +6,21 @@ of text.  A branch matters if it differs from page to page.  Its content
 importance falls with the number of pages that carry the same text there, its
 presentation importance with how alike its numbers of blocks are (both as
 entropies, in units of the host's pages).  Branches of low importance are
-removed from every page, together with what tags and class names declare to be
-menus, headers, footers, sidebars, notices, adverts, forms or comments.
+removed from every page, together with what tags declare to be menus, headers,
+footers, sidebars or forms.
+
+Names (class, id, role) that speak of sidebars, adverts, comments and the like
+halve the importance of a branch, but remove nothing by themselves: the same
+words stand in names such as "no-sidebar" or "comments-open".  So comments that
+differ from page to page stay.  Names on or around ``article`` and ``main``, and
+on ``html`` and ``body``, say nothing about the text inside.
 
 Plain paragraphs inside ``article`` or ``main`` stay, however often a host
 repeats them: these are copied articles, not templates.  If a page has such an
 element, nothing outside it is text.
 
 Defined cases: a null or blank page has no text; a host of fewer than
-``LEAST_PAGES`` pages goes by tags and names alone; pages without a host form
+``LEAST_PAGES`` pages goes by tags alone; pages without a host form
 one; if all text of a page is of low importance, it stays.
 """
 
@@ -34,6 +40,9 @@ from screenflat.llm.storage import keep, whole_row
 LEAST_PAGES = 5
 LEAST_IMPORTANCE = 0.3
 PRESENTATION_WEIGHT = 0.1
+# What is left of the importance of a branch whose names speak of other things
+# than main text; text that differs on every page must stay above the limit.
+NAMED_SHARE = 0.5
 # Parts that the pages of one host are dealt to when branches are removed.
 HOST_PARTS = 32
 # Lists of low branches up to this size go to every task whole.
@@ -47,7 +56,7 @@ _BLOCKS = frozenset(
 _NEVER_TEXT = frozenset(
     "head title script style noscript template nav menu aside footer form button select textarea iframe object svg canvas dialog".split()
 )
-# Words in class, id or role that declare an element to be no main text.
+# Words in class, id or role that hint at something else than main text.
 _NOISE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer gdpr login menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion related replies reply search "
@@ -60,14 +69,14 @@ _DIGITS = re.compile(r"\d+")
 
 
 class _Page(HTMLParser):
-    """Blocks of text in page order: (branch, text, noise, main, plain)."""
+    """Blocks of text in page order: (branch, text, noise, named, main, plain)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, bool, bool, bool]] = []
+        self.blocks: list[tuple[str, str, bool, bool, bool, bool]] = []
         self._text: list[str] = []
-        # Of each open element: tag, branch, noise, inside main text, no classes since there.
-        self._open: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
+        # Of each open element: tag, branch, noise, named as such, inside main text, no classes since there.
+        self._open: list[tuple[str, str, bool, bool, bool, bool]] = [("", "", False, False, False, False)]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -91,17 +100,21 @@ class _Page(HTMLParser):
                     break
         if tag in _VOID:
             return
-        _, branch, noise, main, plain = self._open[-1]
+        _, branch, noise, named, main, plain = self._open[-1]
         names = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
         label = " ".join(names.get(k, "") for k in ("class", "id", "role"))
-        noise = noise or tag in _NEVER_TEXT or tag == "header" and not main or "hidden" in names or not _NOISE_WORDS.isdisjoint(_WORD.findall(label))
+        noise = noise or tag in _NEVER_TEXT or tag == "header" and not main or "hidden" in names
+        named = named or not _NOISE_WORDS.isdisjoint(_WORD.findall(label))
+        if tag in ("html", "body"):
+            named = False
         if tag in ("article", "main") or names.get("role") == "main":
             main = plain = True
+            named = False
         elif label.strip():
             plain = False
         if block or label.strip():
             branch = f"{branch}/{tag}" + (f".{_DIGITS.sub('0', label.strip())}" if label.strip() else "")
-        self._open.append((tag, branch, noise, main, plain))
+        self._open.append((tag, branch, noise, named, main, plain))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -123,30 +136,30 @@ class _Page(HTMLParser):
         self._text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
-    """The blocks of a page that can be main text: (branch, text, settled).
-    Settled ones are plain paragraphs of an article."""
+def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
+    """The blocks of a page that can be main text: (branch, text, named,
+    settled).  Settled ones are plain paragraphs of an article."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page._end_block()
     found = [b for b in page.blocks if not b[2]]
-    if any(b[3] for b in found):
-        found = [b for b in found if b[3]]
-    return [(branch, text, plain) for branch, text, _, _, plain in found]
+    if any(b[4] for b in found):
+        found = [b for b in found if b[4]]
+    return [(branch, text, named, plain) for branch, text, _, named, _, plain in found]
 
 
-_BLOCK = "struct<branch: string, text: string, settled: boolean, alike: int>"
+_BLOCK = "struct<branch: string, text: string, named: boolean, settled: boolean, alike: int>"
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string()), ("settled", pa.bool_()), ("alike", pa.int32())]))
+    kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string()), ("named", pa.bool_()), ("settled", pa.bool_()), ("alike", pa.int32())]))
     for batch in batches:
         rows = []
         for html in batch.column("html").to_pylist():
             found = page_blocks(html)
-            alike = Counter(branch for branch, _, _ in found)
-            rows.append([{"branch": b, "text": t, "settled": s, "alike": alike[b]} for b, t, s in found])
+            alike = Counter(b[0] for b in found)
+            rows.append([{"branch": b, "text": t, "named": n, "settled": s, "alike": alike[b]} for b, t, n, s in found])
         yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("host"), pa.array(rows, kind)], names=["page", "host", "blocks"])
 
 
@@ -156,13 +169,14 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= LEAST_PAGES)
     each = pages.select("host", F.inline("blocks")).filter("not settled")
     # A text on k of m pages has entropy log k / log m; equal numbers of blocks likewise.
-    texts = each.groupBy("host", "branch", F.xxhash64("text").alias("text")).agg(F.count("*").alias("k"))
+    texts = each.groupBy("host", "branch", F.xxhash64("text").alias("text")).agg(F.count("*").alias("k"), F.first("named").alias("named"))
     layouts = each.groupBy("host", "branch", "alike").agg((F.count("*") / F.first("alike")).alias("k"))
     log_mean = lambda name: (F.sum(F.col("k") * F.log("k")) / F.sum("k")).alias(name)
-    content = texts.groupBy("host", "branch").agg(log_mean("same_text"))
+    content = texts.groupBy("host", "branch").agg(log_mean("same_text"), F.first("named").alias("named"))
     layout = layouts.groupBy("host", "branch").agg(log_mean("same_layout"))
     share = lambda name: 1 - F.least(F.col(name) / F.log("pages"), F.lit(1.0))
     importance = PRESENTATION_WEIGHT * share("same_layout") + (1 - PRESENTATION_WEIGHT) * share("same_text")
+    importance = importance * F.when(F.col("named"), NAMED_SHARE).otherwise(1.0)
     return content.join(layout, ["host", "branch"]).join(sizes, "host").select("host", "branch", importance.alias("importance"))
 
 

@@ -147,3 +147,21 @@ def test_main_text_without_template(spark):
     rows += [(8, None, None), (9, "x", ""), (10, "http://h.example/a", "<nav>menu</nav><article><h1>Head</h1><p>Body</article><footer>f</footer>")]
     found = {r.page_id: r.text for r in site_style.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page.page_id", "text").collect()}
     assert found[3] == "Story 3 & more\nPart two 3" and found[8] == found[9] == "" and found[10] == "Head\nBody"
+
+
+def _main_texts(spark, pages):
+    rows = [(i, f"http://h.example/{i}", html) for i, html in enumerate(pages)]
+    found = site_style.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return {r.page_id: r.text for r in found.select("page.page_id", "text").collect()}
+
+
+@pytest.mark.parametrize("pages", [2, 8])
+def test_names_alone_remove_no_main_text(spark, pages):
+    page = (
+        "<body class='post has-sidebar'><div>Logo</div><div class='no-sidebar'><h2 id=search>Finding {0}</h2><p>Story {0}</p></div>"
+        "<div class=sidebar>Latest</div></body>"
+    )
+    found = _main_texts(spark, [page.format(i) for i in range(pages)])
+    assert found[1] == ("Finding 1\nStory 1" if pages == 8 else "Logo\nFinding 1\nStory 1\nLatest")
+    inside = "<div class=search><article class='post comments-open'><h2 id=share>Finding {0}</h2><p>Story {0}</p></article></div>"
+    assert _main_texts(spark, [inside.format(i) for i in range(pages)])[1] == "Finding 1\nStory 1"
