@@ -15,9 +15,15 @@ words stand in names such as "no-sidebar" or "comments-open".  So comments that
 differ from page to page stay.  Names on or around ``article`` and ``main``, and
 on ``html`` and ``body``, say nothing about the text inside.
 
-Plain paragraphs inside ``article`` or ``main`` stay, however often a host
-repeats them: these are copied articles, not templates.  If a page has such an
-element, nothing outside it is text.
+A branch can mix both kinds, such as the paragraphs of an article and a note
+below each of them.  So a single text of a branch is removed too if at least
+half of the host's pages carry it there and its own importance is low.  Headings,
+list items and table cells are exempt from this, as equal ones are often content
+("Ingredients", "yes"); those of an ``article`` or ``main`` without names stay in
+any case.
+
+If a page has an ``article`` or ``main``, nothing outside it is text.  Pages with
+equal blocks count as one page: copies of an article do not make it a template.
 
 Defined cases: a null or blank page has no text; a host of fewer than
 ``LEAST_PAGES`` pages goes by tags alone; pages without a host form
@@ -45,7 +51,7 @@ PRESENTATION_WEIGHT = 0.1
 NAMED_SHARE = 0.5
 # Parts that the pages of one host are dealt to when branches are removed.
 HOST_PARTS = 32
-# Lists of low branches up to this size go to every task whole.
+# Lists of low branches and texts up to this size go to every task whole.
 SENT_CHARACTERS = 10_000_000
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,6 +68,8 @@ _NOISE_WORDS = frozenset(
     "footer gdpr login menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements whose texts often recur as content.
+_PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption".split())
 # Start tags that end an open element of the same kind.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _WORD = re.compile(r"[a-z]+")
@@ -69,14 +77,14 @@ _DIGITS = re.compile(r"\d+")
 
 
 class _Page(HTMLParser):
-    """Blocks of text in page order: (branch, text, noise, named, main, plain)."""
+    """Blocks of text in page order: (branch, text, noise, named, main, plain, part)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, bool, bool, bool, bool]] = []
+        self.blocks: list[tuple[str, str, bool, bool, bool, bool, bool]] = []
         self._text: list[str] = []
-        # Of each open element: tag, branch, noise, named as such, inside main text, no classes since there.
-        self._open: list[tuple[str, str, bool, bool, bool, bool]] = [("", "", False, False, False, False)]
+        # Of each open element: tag, branch, noise, named as such, inside main text, no classes since there, inside one of _PARTS.
+        self._open: list[tuple[str, str, bool, bool, bool, bool, bool]] = [("", "", False, False, False, False, False)]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -100,7 +108,7 @@ class _Page(HTMLParser):
                     break
         if tag in _VOID:
             return
-        _, branch, noise, named, main, plain = self._open[-1]
+        _, branch, noise, named, main, plain, part = self._open[-1]
         names = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
         label = " ".join(names.get(k, "") for k in ("class", "id", "role"))
         noise = noise or tag in _NEVER_TEXT or tag == "header" and not main or "hidden" in names
@@ -109,12 +117,13 @@ class _Page(HTMLParser):
             named = False
         if tag in ("article", "main") or names.get("role") == "main":
             main = plain = True
-            named = False
+            named = part = False
         elif label.strip():
             plain = False
+        part = part or tag in _PARTS
         if block or label.strip():
             branch = f"{branch}/{tag}" + (f".{_DIGITS.sub('0', label.strip())}" if label.strip() else "")
-        self._open.append((tag, branch, noise, named, main, plain))
+        self._open.append((tag, branch, noise, named, main, plain, part))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -136,9 +145,10 @@ class _Page(HTMLParser):
         self._text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
-    """The blocks of a page that can be main text: (branch, text, named,
-    settled).  Settled ones are plain paragraphs of an article."""
+def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool, bool]]:
+    """The blocks of a page that can be main text: (branch, text, named, part,
+    settled).  Parts are headings, list items and cells; settled ones are those
+    of an article, without names."""
     page = _Page()
     page.feed(html or "")
     page.close()
@@ -146,38 +156,48 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
     found = [b for b in page.blocks if not b[2]]
     if any(b[4] for b in found):
         found = [b for b in found if b[4]]
-    return [(branch, text, named, plain) for branch, text, _, named, _, plain in found]
+    return [(branch, text, named, part, part and plain) for branch, text, _, named, _, plain, part in found]
 
 
-_BLOCK = "struct<branch: string, text: string, named: boolean, settled: boolean, alike: int>"
+_BLOCK = "struct<branch: string, text: string, named: boolean, part: boolean, settled: boolean, alike: int>"
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string()), ("named", pa.bool_()), ("settled", pa.bool_()), ("alike", pa.int32())]))
+    flags = [(name, pa.bool_()) for name in ("named", "part", "settled")]
+    kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string()), *flags, ("alike", pa.int32())]))
     for batch in batches:
         rows = []
         for html in batch.column("html").to_pylist():
             found = page_blocks(html)
             alike = Counter(b[0] for b in found)
-            rows.append([{"branch": b, "text": t, "named": n, "settled": s, "alike": alike[b]} for b, t, n, s in found])
+            rows.append([{"branch": b, "text": t, "named": n, "part": p, "settled": s, "alike": alike[b]} for b, t, n, p, s in found])
         yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("host"), pa.array(rows, kind)], names=["page", "host", "blocks"])
 
 
-def branch_importance(pages: DataFrame) -> DataFrame:
-    """host, branch and importance (0 to 1) of each branch that holds blocks
-    not settled; ``pages`` has host and blocks."""
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= LEAST_PAGES)
-    each = pages.select("host", F.inline("blocks")).filter("not settled")
+def low_parts(pages: DataFrame) -> DataFrame:
+    """host and key of each branch, and of each text of a branch, that is of low
+    importance; ``pages`` has host and blocks.  Keys are hashes of the branch, or
+    of branch and text."""
+    same = F.xxhash64(F.transform("blocks", lambda b: F.struct(b["branch"], b["text"])))
+    filled = pages.filter(F.size("blocks") > 0).select("host", same.alias("same"), "blocks")
+    sizes = filled.select("host", "same").distinct().groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= LEAST_PAGES)
+    # One row for each text of a branch on each distinct page.
+    each = filled.select("host", "same", F.inline("blocks")).filter("not settled")
+    each = each.select("host", "same", F.xxhash64("branch").alias("branch"), F.xxhash64("branch", "text").alias("text"), "alike", "named", "part").distinct()
     # A text on k of m pages has entropy log k / log m; equal numbers of blocks likewise.
-    texts = each.groupBy("host", "branch", F.xxhash64("text").alias("text")).agg(F.count("*").alias("k"), F.first("named").alias("named"))
-    layouts = each.groupBy("host", "branch", "alike").agg((F.count("*") / F.first("alike")).alias("k"))
+    texts = each.groupBy("host", "branch", "text", "named", "part").agg(F.count("*").alias("k"))
+    layouts = each.select("host", "branch", "alike", "same").distinct().groupBy("host", "branch", "alike").agg(F.count("*").alias("k"))
     log_mean = lambda name: (F.sum(F.col("k") * F.log("k")) / F.sum("k")).alias(name)
-    content = texts.groupBy("host", "branch").agg(log_mean("same_text"), F.first("named").alias("named"))
+    content = texts.groupBy("host", "branch", "named").agg(log_mean("same_text"))
     layout = layouts.groupBy("host", "branch").agg(log_mean("same_layout"))
-    share = lambda name: 1 - F.least(F.col(name) / F.log("pages"), F.lit(1.0))
-    importance = PRESENTATION_WEIGHT * share("same_layout") + (1 - PRESENTATION_WEIGHT) * share("same_text")
-    importance = importance * F.when(F.col("named"), NAMED_SHARE).otherwise(1.0)
-    return content.join(layout, ["host", "branch"]).join(sizes, "host").select("host", "branch", importance.alias("importance"))
+    share = lambda entropy: 1 - F.least(entropy / F.log("pages"), F.lit(1.0))
+    weight = F.when(F.col("named"), NAMED_SHARE).otherwise(1.0)
+    importance = PRESENTATION_WEIGHT * share(F.col("same_layout")) + (1 - PRESENTATION_WEIGHT) * share(F.col("same_text"))
+    branches = content.join(layout, ["host", "branch"]).join(sizes, "host").filter(weight * importance < LEAST_IMPORTANCE)
+    # Fewer pages are less than half of any host that is weighed.
+    repeated = texts.filter((2 * F.col("k") >= LEAST_PAGES) & ~F.col("part")).join(sizes, "host")
+    repeated = repeated.filter((2 * F.col("k") >= F.col("pages")) & (weight * share(F.log("k")) < LEAST_IMPORTANCE))
+    return branches.select("host", F.col("branch").alias("key")).union(repeated.select("host", "text"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -187,9 +207,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(others.alias("page"), host.alias("host"), "html")
     parsed = keep(rows.mapInArrow(_parse, f"page {rows.schema['page'].dataType.simpleString()}, host string, blocks array<{_BLOCK}>"), "page-blocks")
-    low = branch_importance(parsed).filter(F.col("importance") < LEAST_IMPORTANCE)
-    low = keep(low.groupBy("host").agg(F.collect_set("branch").alias("low")), "low-branches")
-    size = low.agg(F.sum(F.length("host") + F.length(F.concat_ws("", "low")))).first()[0] or 0
+    low = keep(low_parts(parsed).groupBy("host").agg(F.collect_set("key").alias("low")), "low-parts")
+    size = low.agg(F.sum(F.length("host") + 8 * F.size("low"))).first()[0] or 0
     if size <= SENT_CHARACTERS:
         dealt = parsed.join(F.broadcast(low), "host", "left")
     else:
@@ -198,6 +217,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         low = low.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
         part = (F.monotonically_increasing_id() % HOST_PARTS).cast("int")
         dealt = parsed.withColumn("part", part).join(low, ["host", "part"], "left")
-    kept = F.filter("blocks", lambda b: b["settled"] | F.coalesce(~F.array_contains("low", b["branch"]), F.lit(True)))
+    listed = lambda *key: F.coalesce(F.array_contains("low", F.xxhash64(*key)), F.lit(False))
+    kept = F.filter("blocks", lambda b: b["settled"] | ~(listed(b["branch"]) | listed(b["branch"], b["text"])))
     texts = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")
     return dealt.select("page", F.when(F.size(kept) > 0, texts(kept)).otherwise(texts(F.col("blocks"))).alias("text"))

@@ -165,3 +165,11 @@ def test_names_alone_remove_no_main_text(spark, pages):
     assert found[1] == ("Finding 1\nStory 1" if pages == 8 else "Logo\nFinding 1\nStory 1\nLatest")
     inside = "<div class=search><article class='post comments-open'><h2 id=share>Finding {0}</h2><p>Story {0}</p></article></div>"
     assert _main_texts(spark, [inside.format(i) for i in range(pages)])[1] == "Finding 1\nStory 1"
+
+
+def test_notes_repeated_in_articles_are_template_but_copies_are_not(spark):
+    page = "<article><h1>Head {0}</h1><p>Story {0}</p><h2>Details</h2><p>More {0}</p><table><tr><td>yes</table><p>Write to us about this page</p></article>"
+    copy = "<div>{0}</div><article><h1>Copied</h1><p>Same story</p><p>Same end</p></article>"
+    found = _main_texts(spark, [page.format(i) for i in range(8)] + [copy.format(i) for i in range(30)])
+    assert found[3] == "Head 3\nStory 3\nDetails\nMore 3\nyes"
+    assert {found[i] for i in range(8, 38)} == {"Copied\nSame story\nSame end"}
