@@ -10,7 +10,8 @@ the transformed statistics.
 
 All rows take part, through aggregates that combine before the shuffle; the
 quantiles in between are mergeable summaries with a rank error below 0.01 %.
-Groups of few rows use the estimate of their language, or of all rows.
+Groups of few rows use the estimate from all rows of their language, or of the
+corpus if the language has few rows as well; rows then count in several groups.
 
 Defined cases: a null text has no words; null languages and sources are groups
 of their own; documents that the fixed rules reject are not judged further.
@@ -149,13 +150,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     judged = stats.filter("not base_failed").withColumn("x", _features())
     names = F.struct("lang", "source")
     sizes = judged.groupBy(names.alias("names")).count()
-    langs = sizes.groupBy(F.col("names.lang").alias("of")).agg(F.sum("count").alias("n"))
+    langs = sizes.groupBy(F.col("names.lang").alias("of")).agg(F.sum("count").alias("n"), F.min("count").alias("least"))
+    smallest = langs.agg(F.min("n")).first()[0] or 0
+    # The groups whose estimate a row counts in; ``own`` is the one that judges it.
+    source, lang, corpus = F.concat(F.lit("source "), F.to_json("names")), F.concat(F.lit("language "), F.to_json(F.struct("names.lang"))), F.lit("corpus")
+    large, large_lang = F.col("count") >= SMALLEST_GROUP, F.col("n") >= SMALLEST_GROUP
+    groups = F.array(F.when(large, source), F.when(large_lang & (F.col("least") < SMALLEST_GROUP), lang), F.when(F.lit(smallest < SMALLEST_GROUP), corpus))
     parts = sizes.join(langs, F.col("names.lang").eqNullSafe(F.col("of"))).select(
-        F.to_json("names").alias("name"),
-        F.when(F.col("count") >= SMALLEST_GROUP, F.to_json("names")).when(F.col("n") >= SMALLEST_GROUP, F.to_json(F.struct("names.lang"))).otherwise("").alias("part"),
+        F.to_json("names").alias("name"), F.array_compact(groups).alias("parts"), F.when(large, source).when(large_lang, lang).otherwise(corpus).alias("own")
     )
     grouped = keep(judged.withColumn("name", F.to_json(names)).join(parts, "name").drop("name"), "judged")
-    far = outlier_distances(grouped).drop("part", "x")
+    far = outlier_distances(grouped.withColumn("part", F.explode("parts")).drop("parts")).filter("part = own").drop("part", "own", "x")
     return (
         far.unionByName(stats.filter("base_failed"), allowMissingColumns=True)
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))

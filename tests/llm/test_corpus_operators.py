@@ -118,6 +118,15 @@ def test_quality_rejects_what_is_unlike_its_source(spark):
     assert found[1000].base_failed and found[1000].n_words == 0
 
 
+def test_quality_judges_rare_sources_and_languages_by_all_rows(spark):
+    odd = " ".join(word + "&&&" for word in _text(7, 150).split())
+    rows = [(i, _text(i, 150), "en", "s") for i in range(400)]
+    rows += [(900, odd, "en", "rare"), (901, odd, "xx", "s"), (902, odd, None, None), (903, _text(903, 150), "en", "other"), (904, _text(904, 150), "yy", None)]
+    found = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(found) == len(rows) and not any(r.base_failed for r in found.values())
+    assert [i for i, r in sorted(found.items()) if not r.kept] == [900, 901, 902]
+
+
 def test_spot_signature_pairs_and_next_documents(spark, docs):
     prints = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), spot_signatures.signatures("text").alias("found"))
     sets = {}
