@@ -30,8 +30,9 @@ class ByteTokens(dict):
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
         self._encoding = tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+    def _encode(self, text: str, special: bool) -> bytes:
+        found = self._encoding.encode(text, allowed_special="all") if special else self._encoding.encode_ordinary(text)
+        return np.array(found, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _MOST_WORDS:
@@ -39,9 +40,10 @@ class ByteTokens(dict):
         self[word] = ids = struct.pack(f"<{len(found := self._encoding.encode_ordinary(' ' + word))}I", *found)
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, four bytes each."""
-        if "<|endoftext|>" in text or _SPACE_RUN.search(text):
-            return self._encode(text)
+    def encode(self, text: str, special: bool = True) -> bytes:
+        """The ids of a whole text, four bytes each.  Without ``special``, the
+        name of a special token is encoded like any other text."""
+        if special and "<|endoftext|>" in text or _SPACE_RUN.search(text):
+            return self._encode(text, special)
         first, *words = text.split(" ")
-        return self._encode(first) + b"".join(map(self.__getitem__, words))
+        return self._encode(first, special) + b"".join(map(self.__getitem__, words))
