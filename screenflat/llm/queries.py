@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenflat.llm.benchmark_search import find_items
 from screenflat.llm.packing import pack, token_pieces
 from screenflat.llm.quality_rules import judge_quality
 from screenflat.llm.repeated_text import remove_repeated_text
@@ -105,3 +106,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     found = main_text(read_corpus(spark, root, "pages").select("page_id", "url", "html"))
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items."""
+    docs = read_corpus(spark, root, "documents").select("doc_id", "text")
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["begin"])
+    return find_items(docs, read_corpus(spark, root, "benchmark")).select(
+        "doc.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )

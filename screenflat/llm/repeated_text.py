@@ -198,11 +198,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return (
         ranges.groupBy("row")
         .agg(F.array_sort(F.collect_set(F.struct("begin", (F.col("begin") + F.col("n") - 1 + LENGTH).alias("stop")))).alias("found"))
-        .select("row", _joined_ranges(F.col("found")).alias("spans"))
+        .select("row", joined_ranges(F.col("found")).alias("spans"))
     )
 
 
-def _joined_ranges(found: Column) -> Column:
+def joined_ranges(found: Column) -> Column:
     """Overlapping or adjoining ranges, given in order, as one range each."""
     span = "struct<begin: bigint, stop: bigint>"
 
