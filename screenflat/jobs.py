@@ -19,9 +19,10 @@ from screenflat.operators import cohorts as co
 from screenflat.operators.rules import DYSPLASIA_FORM, PATHOLOGY_FORM, SCREENING_FORM
 from screenflat.plans import care, incremental, lookups, observations, orders, quality, reports, timelines, versions
 from screenflat.plans.flatten import flatten_encounters, gathered_fields
+from screenflat.plans.published import PublishedTable, Run
 from screenflat.session import new_run_dir
 from screenflat.sources.tables import load_sources, read_table, stream_source
-from screenflat.streaming import feeds
+from screenflat.streaming import feeds, sync
 
 # The day reports are made for.
 AS_OF = dt.date(2024, 6, 30)
@@ -54,11 +55,12 @@ def form_scoped_flat_encounters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_table_build_snapshot(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Build the table for all patients, publish it and log the run; return
+    """Build the table for all patients, publish it with its log row; return
     the published table with its decoded fields gathered in one column."""
-    out = new_run_dir(spark, "flat_table_build_snapshot")
-    run = incremental.build_flat_table(load_sources(spark, root), None, None, out, as_of=as_of)
-    return gathered_fields(spark.read.parquet(run.table_path))
+    s, table = load_sources(spark, root), PublishedTable(spark, new_run_dir(spark, "flat_table_build_snapshot"))
+    table.keep_log(s.flat_log)
+    incremental.build_flat_table(s, table, as_of=as_of)
+    return gathered_fields(table.read())
 
 
 def legacy_profile_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -74,21 +76,17 @@ def form_scoped_profile_fields(spark: SparkSession, root: str) -> DataFrame:
 def stream_sync_flat_table(spark: SparkSession, root: str, watermark: dt.datetime = SYNC_CUTOFF) -> DataFrame:
     """Publish the table as it stood at ``watermark``, then let a stream of
     changed patient ids (the patients changed after it, landing as files)
-    refresh it snapshot by snapshot; return the latest snapshot."""
-    from screenflat.streaming import sync
-
-    s = load_sources(spark, root)
-    run = new_run_dir(spark, "stream_sync_flat_table")
-    table_dir, landing = os.path.join(run, "flat"), os.path.join(run, "changes")
-    base = flatten_encounters(versions.primary_sources_as_of(s, watermark), as_of=AS_OF, run_ts=watermark)
-    base.write.parquet(os.path.join(table_dir, sync.BASE_SNAPSHOT))
+    refresh it version by version; return the latest one."""
+    s, run = load_sources(spark, root), new_run_dir(spark, "stream_sync_flat_table")
+    table, landing = PublishedTable(spark, os.path.join(run, "flat")), os.path.join(run, "changes")
+    table.publish(flatten_encounters(versions.primary_sources_as_of(s, watermark), as_of=AS_OF, run_ts=watermark))
     changed = co.changed_patients(
         watermark, s.encounter, s.flat_obs, s.flat_lab_obs, s.flat_orders, s.person, s.person_attribute
     )
     changed.select("person_id").write.parquet(landing)
     changes = spark.readStream.schema("person_id bigint").parquet(landing)
-    sync.start_stream_sync(spark, changes, s, table_dir, os.path.join(run, "checkpoint"), as_of=AS_OF).awaitTermination()
-    return spark.read.parquet(sync.latest_snapshot(spark, table_dir))
+    sync.start_stream_sync(changes, s, table, os.path.join(run, "checkpoint"), as_of=AS_OF).awaitTermination()
+    return table.read()
 
 
 # --- observations -------------------------------------------------------------
@@ -237,10 +235,14 @@ def run_log_append(
     version: str = co.TABLE_VERSION,
     full: bool = True,
 ) -> DataFrame:
-    """The run log after a finished run (the mark is the source high-water mark)."""
-    mark = co.source_high_water_mark(read_table(spark, root, "flat_obs")).first()["high_water_mark"]
-    row = incremental.run_log_row(spark, started, seconds, mark, version, full)
-    return incremental.run_log_append(read_table(spark, root, "flat_log"), row)
+    """The run log after a finished run: its row, with the source high-water
+    mark, is published together with the table."""
+    s, table = load_sources(spark, root), PublishedTable(spark, new_run_dir(spark, "run_log_append"))
+    mark = co.source_high_water_mark(s.flat_obs).first()["high_water_mark"] if full else None
+    table.keep_log(s.flat_log)
+    rows = flatten_encounters(s, as_of=AS_OF, run_ts=started)
+    table.publish(rows, run=lambda: Run(started, mark, version, seconds))
+    return table.run_log()
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:

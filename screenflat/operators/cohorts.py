@@ -92,8 +92,10 @@ def changed_patients(
     person: DataFrame,
     person_attribute: DataFrame,
     pending: DataFrame | None = None,
+    until: dt.datetime | None = None,
 ) -> DataFrame:
-    """Patients with a change strictly after ``watermark``, from six feeds.
+    """Patients with a change strictly after ``watermark``, from six feeds;
+    stamps later than ``until``, if given, don't count yet.
 
     The watermark is a literal, so each feed's predicate reaches its Parquet
     scan and skips row groups whose stamps are all older.  With no watermark
@@ -104,6 +106,7 @@ def changed_patients(
 
     def feed(df: DataFrame, id_col: str, stamp: str, name: str) -> DataFrame:
         fired = df if watermark is None else df.where(F.col(stamp) > instant(watermark))
+        fired = fired if until is None else fired.where(F.col(stamp) <= instant(until))
         return fired.select(F.col(id_col).alias("person_id"), F.lit(name).alias("feed"))
 
     feeds = [

@@ -219,18 +219,16 @@ def link_timeline(
         rows = rows.withColumn("_copy", prev_key == F.struct("encounter_id", "sort_index"))
         rows = rows.where(F.col("_copy").isNull() | ~F.col("_copy")).drop("_copy")
 
-    local = rows.withColumns(
-        {
-            "_seq": _window_sql("row_number()"),
-            "_n": F.expr("count(1) OVER (PARTITION BY person_id, _range)"),
-            "_prev": _window_sql("lag(_row)"),
-            "_next": _window_sql("lead(_row)"),
-            "_prev_clin": _window_sql("lag(_clin) IGNORE NULLS"),
-            "_next_clin": _window_sql("lead(_clin) IGNORE NULLS"),
-            "_carry": _window_sql(
-                "last(_clin, true)", "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-            ),
-        }
+    window = f"PARTITION BY person_id, _range ORDER BY {', '.join(_ORDER)}"
+    local = rows.selectExpr(
+        "*",
+        f"row_number() OVER ({window}) AS _seq",
+        "count(1) OVER (PARTITION BY person_id, _range) AS _n",
+        f"lag(_row) OVER ({window}) AS _prev",
+        f"lead(_row) OVER ({window}) AS _next",
+        f"lag(_clin) IGNORE NULLS OVER ({window}) AS _prev_clin",
+        f"lead(_clin) IGNORE NULLS OVER ({window}) AS _next_clin",
+        f"last(_clin, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _carry",
     )
 
     # Spark moves the semi join below the decoding of the return date.
@@ -240,32 +238,19 @@ def link_timeline(
     if people is not None:
         linked = linked.join(_per_range(people, cuts), ["person_id", "_range"])
 
-    prev = F.coalesce("_prev", "_edge_prev")
-    nxt = F.coalesce("_next", "_edge_next")
-    prev_clin = F.coalesce("_prev_clin", "_edge_prev_clin")
-    next_clin = F.coalesce("_next_clin", "_edge_next_clin")
-    carry = F.coalesce("_carry", "_edge_prev_clin")
-    out = linked.withColumns(
-        {
-            "seq": (F.col("_seq") + F.coalesce("_offset", F.lit(0))).cast("int"),
-            "n_rows": F.coalesce("_total", "_n").cast("int"),
-            "prev_encounter_datetime": prev["datetime"],
-            "prev_encounter_type": prev["type"],
-            "next_encounter_datetime": nxt["datetime"],
-            "next_encounter_type": nxt["type"],
-            "prev_clinical_datetime": prev_clin["datetime"],
-            "prev_clinical_location_id": prev_clin["location_id"],
-            "prev_clinical_rtc_date": prev_clin["rtc_date"],
-            "next_clinical_datetime": next_clin["datetime"],
-            "next_clinical_location_id": next_clin["location_id"],
-            "next_clinical_rtc_date": next_clin["rtc_date"],
-            "clinical_datetime": carry["datetime"],
-            "clinical_location_id": carry["location_id"],
-            "clinical_rtc_date": carry["rtc_date"],
-        }
+    clinical = {"prev_clinical": "_prev_clin", "next_clinical": "_next_clin", "clinical": "_carry"}
+    edge = {"_carry": "_edge_prev_clin"}
+    return linked.selectExpr(
+        *[f"`{c}`" for c in linked.columns if not c.startswith("_")],
+        "CAST(_seq + coalesce(_offset, 0) AS INT) AS seq",
+        "CAST(coalesce(_total, _n) AS INT) AS n_rows",
+        *[f"coalesce(_{side}, _edge_{side}).{x} AS {side}_encounter_{x}" for side in ("prev", "next") for x in ("datetime", "type")],
+        *[
+            f"coalesce({link}, {edge.get(link, '_edge' + link)}).{x} AS {name}_{x}"
+            for name, link in clinical.items()
+            for x in ("datetime", "location_id", "rtc_date")
+        ],
     )
-    helper = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*helper)
 
 
 def _range_edges(rows: DataFrame, drop_duplicate_rows: bool) -> DataFrame:

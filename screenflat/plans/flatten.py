@@ -122,24 +122,17 @@ def flatten_encounters(
 
 def conform_flat_schema(df: DataFrame, profile: str, run_ts: dt.datetime) -> DataFrame:
     """Project to the flat table's columns, by name and with their types."""
-    values = {
-        "date_created": F.lit(run_ts).cast("timestamp"),
-        "uuid": F.col("location_uuid"),
-    }
-    for name, _ in LINK_COLUMNS:
-        values[name + LINK_SUFFIX] = F.col(name)
-    cols = []
-    for name, spark_type in flat_schema(profile):
-        cols.append(values.get(name, F.col(name)).cast(spark_type).alias(name))
-    return df.select(*cols)
+    values = {"date_created": "_run_ts", "uuid": "location_uuid"} | {name + LINK_SUFFIX: name for name, _ in LINK_COLUMNS}
+    columns = [f"CAST(`{values.get(name, name)}` AS {spark_type}) AS `{name}`" for name, spark_type in flat_schema(profile)]
+    return df.withColumn("_run_ts", F.lit(run_ts).cast("timestamp")).selectExpr(*columns)
 
 
 def gathered_fields(flat: DataFrame, profile: str = "current") -> DataFrame:
     """The flat table with its decoded fields in one column: ``form_fields``
     lists those that are not NULL as ``column=value``, in column order."""
-    present = [F.concat(F.lit(f"{r.column}="), F.col(r.column).cast("string")) for r in profile_rules(profile)]
-    return flat.select(
+    present = ", ".join(f"concat('{r.column}=', CAST(`{r.column}` AS STRING))" for r in profile_rules(profile))
+    return flat.selectExpr(
         *[name for name, _ in HEADER_COLUMNS],
-        F.array_compact(F.array(*present)).alias("form_fields"),
-        *[F.col(name + LINK_SUFFIX).alias(name) for name, _ in LINK_COLUMNS],
+        f"array_compact(array({present})) AS form_fields",
+        *[f"{name}{LINK_SUFFIX} AS {name}" for name, _ in LINK_COLUMNS],
     )

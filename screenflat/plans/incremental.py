@@ -5,22 +5,21 @@ sources changed after the last logged watermark and recomputes their whole
 history, which also repairs their neighbours' links after a backdated or
 deleted encounter.
 
-Parquet tables cannot be updated in place, so a new version of the table is
-computed as a DataFrame and written to a new snapshot folder; readers switch
-to it once it is complete.  The watermark is captured before the sources are
-read and logged only after the snapshot is written, so a failed or replayed
-run is harmless.
+Runs write only their patients' rows, and publish them together with their
+run-log row (see ``screenflat.plans.published``).  The watermark is captured
+before the sources are read and in force only once the rows are, so a failed or
+replayed run is harmless.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import time
-import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenflat.operators.cohorts import (
@@ -33,10 +32,8 @@ from screenflat.operators.cohorts import (
     watermark_value,
 )
 from screenflat.plans.flatten import flatten_encounters
-from screenflat.sources.tables import SOURCE_SCHEMAS, Sources
-
-RUN_LOG_SCHEMA = SOURCE_SCHEMAS["flat_log"]
-
+from screenflat.plans.published import PublishedTable, Run
+from screenflat.sources.tables import Sources
 
 def delete_patient_rows(target: DataFrame, cohort: DataFrame) -> DataFrame:
     """All target rows except those of the cohort's patients."""
@@ -55,25 +52,6 @@ def replace_patients(target: DataFrame, cohort: DataFrame, rows: DataFrame) -> D
     return upsert_encounters(delete_patient_rows(target, cohort), rows)
 
 
-def run_log_row(
-    spark: SparkSession,
-    started: dt.datetime,
-    seconds: int,
-    high_water: dt.datetime | None,
-    version: str = TABLE_VERSION,
-    full: bool = True,
-) -> DataFrame:
-    """One run-log row.  Only a full build or sync logs its mark; a partial
-    build logs NULL so it cannot hide other patients' changes."""
-    mark = high_water if full else None
-    return spark.createDataFrame([(started, mark, version, int(seconds))], RUN_LOG_SCHEMA)
-
-
-def run_log_append(flat_log: DataFrame, row: DataFrame) -> DataFrame:
-    """The run log with one more run."""
-    return flat_log.unionByName(row)
-
-
 def backdated_arrivals(flat_obs: DataFrame, watermark: dt.datetime | None) -> DataFrame:
     """Distinct encounters that arrived after the watermark but took place at
     or before it, with the whole days between the two."""
@@ -115,51 +93,43 @@ def run_counts(sources: Sources, cohort: DataFrame, timeline: DataFrame, written
 
 @dataclass(frozen=True)
 class RunResult:
-    table_path: str
-    log_path: str
+    """A finished run: the version it published and its run-log values."""
+
+    version: int
     started: dt.datetime
     high_water: dt.datetime | None
-    seconds: int
 
 
-def _publish(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+def _run(started: dt.datetime, mark: dt.datetime | None, version: str) -> Callable[[], Run]:
+    """The log row of a run that begins now, made when its rows are written."""
+    began = time.monotonic()
+    return lambda: Run(started, mark, version, int(time.monotonic() - began))
 
 
 def build_flat_table(
     sources: Sources,
-    target: DataFrame | None,
-    cohort: DataFrame | None,
-    out_dir: str,
+    table: PublishedTable,
+    cohort: DataFrame | None = None,
     profile: str = "current",
     as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     version: str = TABLE_VERSION,
+    mark: dt.datetime | None = None,
 ) -> RunResult:
-    """Recompute a cohort (or everyone when ``cohort`` is None), replace its
-    rows in ``target``, publish the new snapshot and log the run.
+    """Recompute a cohort (or everyone when ``cohort`` is None) and publish its
+    rows together with the run's log row.
 
-    Writes ``<out_dir>/table`` and ``<out_dir>/log``.  A full build logs the
-    high-water mark captured before the sources were read.
+    A full build logs ``mark``, by default the high-water mark captured before
+    the sources are read; a partial one logs none, so it can't hide other
+    patients' changes.
     """
-    spark = sources.flat_obs.sparkSession
     started = run_ts or dt.datetime.now()
-    t0 = time.monotonic()
-    high_water = source_high_water_mark(sources.flat_obs).first()["high_water_mark"]
+    high_water = mark or source_high_water_mark(sources.flat_obs).first()["high_water_mark"]
+    run = _run(started, high_water if cohort is None else None, version)
     if cohort is not None:
         cohort = exclude_test_patients(cohort.select("person_id").distinct(), sources.person_attribute)
     rows = flatten_encounters(sources, profile, as_of, started, cohort)
-    if target is None or cohort is None:
-        table = rows
-    else:
-        table = replace_patients(target, cohort, rows)
-    table_path = os.path.join(out_dir, "table")
-    _publish(table, table_path)
-    seconds = int(time.monotonic() - t0)
-    log = run_log_append(sources.flat_log, run_log_row(spark, started, seconds, high_water, version, cohort is None))
-    log_path = os.path.join(out_dir, "log")
-    _publish(log, log_path)
-    return RunResult(table_path, log_path, started, high_water, seconds)
+    return RunResult(table.publish(rows, cohort, run), started, high_water)
 
 
 def sync_rows(
@@ -179,8 +149,11 @@ def sync_rows(
     return replace_patients(target, changed, rows), changed
 
 
-def patients_to_sync(sources: Sources, version: str = TABLE_VERSION, pending: DataFrame | None = None) -> DataFrame:
-    """Patients changed since the last logged mark, and those still pending."""
+def patients_to_sync(
+    sources: Sources, version: str = TABLE_VERSION, pending: DataFrame | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Patients changed since the last logged mark (and not after ``until``),
+    and those still pending."""
     watermark = watermark_value(sources.flat_log, version)
     return changed_patients(
         watermark,
@@ -191,92 +164,88 @@ def patients_to_sync(sources: Sources, version: str = TABLE_VERSION, pending: Da
         sources.person,
         sources.person_attribute,
         pending,
+        until,
     ).select("person_id")
 
 
 def sync_flat_table(
     sources: Sources,
-    target: DataFrame,
-    out_dir: str,
+    table: PublishedTable,
     profile: str = "current",
     as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     version: str = TABLE_VERSION,
-    pending: DataFrame | None = None,
+    queue: str | None = None,
+    mark: dt.datetime | None = None,
 ) -> RunResult:
-    """Recompute every changed patient, publish the new snapshot, then log the
-    high-water mark captured before reading.
+    """Recompute every patient changed since the last mark in the table's log,
+    and publish their rows together with the new mark.
+
+    ``mark`` is the new one, by default the high-water mark captured before
+    the sources are read; with a given mark, later changes are left to the next
+    sync.  With ``queue``, the patients still waiting in ``sources.build_queue``
+    under that name are recomputed too, and leave it.
 
-    The patients to recompute, those left ``pending`` by a stopped run
-    included, are first written to ``<out_dir>/pending``.  If this run stops
-    before ``<out_dir>/log`` is complete, they are the next run's ``pending``.
-    The next sync reads the table and the log that this one published.
+    Only these patients' rows are written.  A run that stops leaves table, log
+    and queue as they were, so the next one does its work.
     """
-    spark = sources.flat_obs.sparkSession
     started = run_ts or dt.datetime.now()
-    t0 = time.monotonic()
-    high_water = source_high_water_mark(sources.flat_obs).first()["high_water_mark"]
-    pending_path = os.path.join(out_dir, "pending")
-    _publish(patients_to_sync(sources, version, pending), pending_path)
-    cohort = spark.read.parquet(pending_path)
+    high_water = mark or source_high_water_mark(sources.flat_obs).first()["high_water_mark"]
+    run = _run(started, high_water, version)
+    waiting = table.waiting(pending_patients(sources.build_queue, sources.person_attribute), queue) if queue else None
+    changed = patients_to_sync(sources.with_(flat_log=table.run_log()), version, waiting, mark)
+    cohort = table.stage(changed, "patients")
     rows = flatten_encounters(sources, profile, as_of, started, cohort)
-    table_path = os.path.join(out_dir, "table")
-    _publish(replace_patients(target, cohort, rows), table_path)
-    seconds = int(time.monotonic() - t0)
-    log = run_log_append(sources.flat_log, run_log_row(spark, started, seconds, high_water, version, True))
-    log_path = os.path.join(out_dir, "log")
-    _publish(log, log_path)
-    return RunResult(table_path, log_path, started, high_water, seconds)
+    return RunResult(table.publish(rows, cohort, run, queue), started, high_water)
 
 
 def build_queued_patients(
     sources: Sources,
-    target: DataFrame,
-    out_dir: str,
+    table: PublishedTable,
+    queue: str = "build_queue",
     slice_size: int = 100_000,
+    slices: int | None = None,
+    workers: int = 1,
+    check: Callable[[int, DataFrame], None] | None = None,
     profile: str = "current",
     as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     version: str = TABLE_VERSION,
-) -> RunResult:
-    """Rebuild the patients of the build queue slice by slice, then publish the
-    table with their new rows and log the run without a mark.
-
-    Each slice writes its own rows to ``<out_dir>/rows`` and then its patients
-    to ``<out_dir>/done``, which takes them off the queue.  A build that
-    stopped goes on with the patients left when it is called again with the
-    same folder; rows of an unfinished slice are never read.
+) -> list[int]:
+    """Rebuild the patients waiting in ``sources.build_queue``, slice by slice
+    in the order of their ids.  Returns the slices that were published.
+
+    The sources of all slices are read once and staged by slice.  ``workers``
+    slices are built at the same time, each patient in one slice only, up to
+    ``slices`` in this run.  Publishing a slice takes its patients off the queue
+    and logs a run without a mark.  ``check`` gets a slice's number and patients
+    before that; if it raises, the slice isn't published and its patients go on
+    waiting.  The first such error is raised when the other slices are done.
     """
-    spark = sources.flat_obs.sparkSession
     started = run_ts or dt.datetime.now()
-    t0 = time.monotonic()
-    queue = pending_patients(sources.build_queue, sources.person_attribute)
-    rows_dir, done_dir = os.path.join(out_dir, "rows"), os.path.join(out_dir, "done")
-    no_one = queue.limit(0)
-    no_one.write.mode("ignore").parquet(os.path.join(done_dir, "slice=none"))
-
-    def done() -> DataFrame:
-        return spark.read.schema("person_id bigint, slice string").parquet(done_dir)
-
-    while True:
-        left = queue.join(done().select("person_id"), "person_id", "left_anti")
-        if left.isEmpty():
-            break
-        name = f"slice=s{uuid.uuid4().hex}"
-        cohort = backfill_slice(left, slice_size).where("in_slice").select("person_id")
-        _publish(flatten_encounters(sources, profile, as_of, started, cohort), os.path.join(rows_dir, name))
-        _publish(cohort, os.path.join(done_dir, name))
-    table = target
-    if not queue.isEmpty():
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in target.schema)
-        rows = spark.read.schema(f"{columns}, slice string").parquet(rows_dir)
-        rows = rows.join(done(), ["person_id", "slice"], "left_semi").select(*target.columns)
-        table = replace_patients(target, queue, rows)
-    table_path, log_path = os.path.join(out_dir, "table"), os.path.join(out_dir, "log")
-    _publish(table, table_path)
-    seconds = int(time.monotonic() - t0)
-    _publish(run_log_append(sources.flat_log, run_log_row(spark, started, seconds, None, version, False)), log_path)
-    return RunResult(table_path, log_path, started, None, seconds)
+    left = table.waiting(pending_patients(sources.build_queue, sources.person_attribute), queue)
+    ranked = table.stage(backfill_slice(left, slice_size).select("person_id", "slice_no"), "slices")
+    found = ranked.agg(F.max("slice_no")).first()[0] or 0
+    chosen = range(1, min(found, slices or found) + 1)
+    ranked = ranked.where(F.col("slice_no") <= len(chosen))
+    staged = {
+        name: table.stage(getattr(sources, name).join(ranked, "person_id").hint("rebalance", "slice_no"), name, "slice_no")
+        for name in ("flat_obs", "flat_lab_obs")
+    }
+
+    def build(number: int) -> int:
+        run = _run(started, None, version)
+        of_slice = {name: rows.where(F.col("slice_no") == number).drop("slice_no") for name, rows in staged.items()}
+        cohort = ranked.where(F.col("slice_no") == number).select("person_id")
+        rows = flatten_encounters(sources.with_(**of_slice), profile, as_of, started, cohort)
+        if check:
+            check(number, cohort)
+        table.publish(rows, cohort, run, queue)
+        return number
+
+    with ThreadPoolExecutor(workers) as pool:
+        builds = [pool.submit(build, number) for number in chosen]
+    return [b.result() for b in builds]
 
 
 def rows_written_since(flat: DataFrame, ts: dt.datetime) -> DataFrame:

@@ -1,91 +1,47 @@
 """Keep the flat table current from a stream of changed patient ids.
 
 Each micro-batch names patients to refresh.  ``foreachBatch`` recomputes
-their whole history, replaces their rows in the latest published snapshot and
-publishes the result as a new snapshot folder named after the batch.  A
-replayed batch whose snapshot is already complete is skipped, and an attempt
-that finds an incomplete folder publishes under a fresh name, so a restart
-from the checkpoint neither loses nor repeats a refresh and nothing is
-deleted.  The refresh is
-recomputed from the sources, so it needs no event-time watermark or state.
+their whole history and publishes their rows as a new version of the table,
+marked with the batch.  A replayed batch that is published already is skipped,
+so a restart from the checkpoint neither loses nor repeats a refresh.  The
+refresh is recomputed from the sources, so it needs no event-time watermark or
+state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
-import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from screenflat.operators.cohorts import exclude_test_patients
 from screenflat.plans.flatten import flatten_encounters
-from screenflat.plans.incremental import replace_patients
+from screenflat.plans.published import PublishedTable
 from screenflat.sources.tables import Sources
 
-BASE_SNAPSHOT = "base"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def published_snapshots(spark: SparkSession, table_dir: str) -> list[str]:
-    """Complete snapshot folders of a table, oldest first."""
-    jpath, fs = _fs(spark, table_dir)
-    if not fs.exists(jpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(jpath):
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(status.getPath().getName())
-    return sorted(names)
-
-
-def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    names = published_snapshots(spark, table_dir)
-    return os.path.join(table_dir, names[-1]) if names else None
-
-
-def _batch_mark(checkpoint: str, batch_id: int) -> str:
-    """Names a batch by its stream too: every new checkpoint counts from 0."""
-    return f"-{zlib.crc32(checkpoint.encode()):08x}-{batch_id}-"
-
 
 def start_stream_sync(
-    spark: SparkSession,
     changes: DataFrame,
     sources: Sources,
-    table_dir: str,
+    table: PublishedTable,
     checkpoint: str,
     profile: str = "current",
     as_of: dt.date | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Refresh the patients named by the streaming DataFrame ``changes``
-    (column ``person_id``) into new snapshots under ``table_dir``."""
+    (column ``person_id``) in ``table``."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        mark = _batch_mark(checkpoint, batch_id)
-        published = published_snapshots(spark, table_dir)
-        if any(mark in name for name in published):
-            return  # this batch was published before a restart
+        # Every new checkpoint counts from 0, so its name is part of the mark.
+        mark = f"{checkpoint}#{batch_id}"
+        if not table.versions().where(F.col("batch") == mark).isEmpty():
+            return  # published before a restart
         cohort = exclude_test_patients(batch.select("person_id").distinct(), sources.person_attribute)
-        if cohort.isEmpty():
-            return
-        rows = flatten_encounters(sources, profile, as_of, dt.datetime.now(), cohort)
-        current = latest_snapshot(spark, table_dir)
-        table = rows if current is None else replace_patients(spark.read.parquet(current), cohort, rows)
-        # A folder left incomplete by an earlier attempt is not reused or
-        # removed; each attempt publishes under a name of its own.
-        number = 1 + max((int(name[1:13]) for name in published if name != BASE_SNAPSHOT), default=-1)
-        target = os.path.join(table_dir, f"v{number:012d}{mark}{uuid.uuid4().hex}")
-        table.write.mode("errorifexists").parquet(target)
+        if not cohort.isEmpty():
+            table.publish(flatten_encounters(sources, profile, as_of, dt.datetime.now(), cohort), cohort, batch=mark)
 
     writer = changes.select("person_id").writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

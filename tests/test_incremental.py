@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from screenflat.plans.flatten import flatten_encounters
 from screenflat.plans.incremental import build_flat_table, sync_rows
+from screenflat.plans.published import PublishedTable
 from screenflat.plans.versions import primary_sources_as_of
 from screenflat.sources.tables import SOURCE_SCHEMAS, load_sources
 
@@ -50,22 +51,27 @@ def test_sync_with_empty_log_rebuilds_everyone(spark, smoke_dir):
     assert _content(synced) == _content(flatten_encounters(sources, run_ts=SYNCED))
 
 
+def _new_table(spark, flat_log=None):
+    table = PublishedTable(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "flat"))
+    if flat_log is not None:
+        table.keep_log(flat_log)
+    return table
+
+
 def test_build_publishes_and_logs(spark, smoke_dir):
     sources = load_sources(spark, smoke_dir)
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    full = build_flat_table(sources, None, None, os.path.join(out, "full"), run_ts=BUILT)
-    table = spark.read.parquet(full.table_path)
-    assert table.count() == flatten_encounters(sources, run_ts=BUILT).count()
-    log = spark.read.parquet(full.log_path)
-    assert log.count() == sources.flat_log.count() + 1
-    last = log.where(F.col("date_created") == F.lit(BUILT)).first()
+    table = _new_table(spark, sources.flat_log)
+    full = build_flat_table(sources, table, run_ts=BUILT)
+    first = table.read()
+    assert first.count() == flatten_encounters(sources, run_ts=BUILT).count()
+    assert table.run_log().count() == sources.flat_log.count() + 1
+    last = table.run_log().where(F.col("date_created") == F.lit(BUILT)).first()
     assert last["date_updated"] == full.high_water
     # A partial build replaces only its cohort and logs no mark.
-    cohort = table.select("person_id").distinct().limit(3)
-    part = build_flat_table(sources, table, cohort, os.path.join(out, "part"), run_ts=SYNCED)
-    rebuilt = spark.read.parquet(part.table_path)
-    assert _content(rebuilt) == _content(table)
-    plog = spark.read.parquet(part.log_path).where(F.col("date_created") == F.lit(SYNCED)).first()
+    cohort = first.select("person_id").distinct().limit(3)
+    build_flat_table(sources, table, cohort, run_ts=SYNCED)
+    assert _content(table.read()) == _content(first)
+    plog = table.run_log().where(F.col("date_created") == F.lit(SYNCED)).first()
     assert plog["date_updated"] is None
 
 
@@ -76,13 +82,11 @@ def test_building_in_slices_equals_building_at_once(spark, smoke_dir):
     everyone = sources.flat_obs.select("person_id").unionByName(sources.flat_lab_obs.select("person_id")).distinct()
     pending = pending_patients(everyone, sources.person_attribute).cache()
     slices = backfill_slice(pending, -(-pending.count() // 3)).cache()  # three slices
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = None
+    table = _new_table(spark)
     for number in sorted(r["slice_no"] for r in slices.select("slice_no").distinct().collect()):
         cohort = slices.where(F.col("slice_no") == number).select("person_id")
-        run = build_flat_table(sources, table, cohort, os.path.join(out, f"slice{number}"), run_ts=BUILT)
-        table = spark.read.parquet(run.table_path)
-    assert _content(table) == _content(flatten_encounters(sources, run_ts=BUILT))
+        build_flat_table(sources, table, cohort, run_ts=BUILT)
+    assert _content(table.read()) == _content(flatten_encounters(sources, run_ts=BUILT))
 
 
 def test_second_sync_changes_nothing(spark, smoke_dir):

@@ -9,9 +9,10 @@ import tempfile
 
 from screenflat.operators.cohorts import changed_patients
 from screenflat.plans.flatten import flatten_encounters
+from screenflat.plans.published import PublishedTable
 from screenflat.plans.versions import primary_sources_as_of
 from screenflat.sources.tables import load_sources
-from screenflat.streaming.sync import BASE_SNAPSHOT, latest_snapshot, published_snapshots, start_stream_sync
+from screenflat.streaming.sync import start_stream_sync
 
 MARK = dt.datetime(2024, 6, 1)
 
@@ -24,8 +25,8 @@ def _content(df):
 def test_stream_sync_equals_rebuild(spark, smoke_dir):
     sources = load_sources(spark, smoke_dir)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table_dir = os.path.join(work, "flat")
-    flatten_encounters(primary_sources_as_of(sources, MARK)).write.parquet(os.path.join(table_dir, BASE_SNAPSHOT))
+    table = PublishedTable(spark, os.path.join(work, "flat"))
+    table.publish(flatten_encounters(primary_sources_as_of(sources, MARK)))
 
     changed = changed_patients(
         MARK, sources.encounter, sources.flat_obs, sources.flat_lab_obs, sources.flat_orders,
@@ -41,14 +42,12 @@ def test_stream_sync_equals_rebuild(spark, smoke_dir):
                 os.link(os.path.join(staged, f), os.path.join(landing, f"{i}-{f}"))
     stream = spark.readStream.schema("person_id bigint").option("maxFilesPerTrigger", 1).parquet(landing)
     checkpoint = os.path.join(work, "checkpoint")
-    start_stream_sync(spark, stream, sources, table_dir, checkpoint).awaitTermination()
-    first = published_snapshots(spark, table_dir)
-    assert len(first) >= 3
+    start_stream_sync(stream, sources, table, checkpoint).awaitTermination()
+    first = table.latest()
+    assert first >= 4
 
     # A restart over the same input publishes nothing new.
-    start_stream_sync(spark, spark.readStream.schema("person_id bigint").parquet(landing), sources, table_dir,
-                      checkpoint).awaitTermination()
-    assert published_snapshots(spark, table_dir) == first
-
-    final = spark.read.parquet(latest_snapshot(spark, table_dir))
-    assert _content(final) == _content(flatten_encounters(sources))
+    again = spark.readStream.schema("person_id bigint").parquet(landing)
+    start_stream_sync(again, sources, table, checkpoint).awaitTermination()
+    assert table.latest() == first
+    assert _content(table.read()) == _content(flatten_encounters(sources))
