@@ -1,6 +1,6 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-A byte goes when some string of ``LENGTH`` bytes that covers it also starts
+A byte goes when some string of ``length`` bytes that covers it also starts
 anywhere else, in the same text or another one.  Every copy goes, the first
 included; matches never cross texts, and they are judged on the input.
 
@@ -9,7 +9,7 @@ their bytes, instead of sorting all suffixes:
 
 1. Anchors stand for runs of neighbouring string starts.  They are chosen by
    the bytes around them, so that equal strings have equal anchors.
-2. Anchors are grouped by the 256 bytes that all their strings share.  An
+2. Anchors are grouped by the core that all their strings share (256 of 400 bytes).  An
    anchor alone in its group has no repeat; that settles most of a corpus.
 3. Anchors whose whole surroundings agree repeat in full.
 4. The rest, where repeats begin, end or are edited, goes through the same two
@@ -18,14 +18,15 @@ their bytes, instead of sorting all suffixes:
 Groups are told apart by 64-bit hashes, so rows stay small and no group of
 copies is ever gathered in one task.
 
-Defined cases: a null text counts as empty, a text shorter than ``LENGTH``
+Defined cases: a null text counts as empty, a text shorter than ``length``
 keeps all its bytes, and rows repeated with the same id and text, null ids
 included, are copies of each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,9 @@ from pyspark.sql import functions as F
 from screenflat.llm.storage import keep, whole_row
 
 LENGTH = 400
-_CORE = 256
 _GRAM = 32
 _BLOCK = 8
-# An anchor is the gram of least hash among the first ones of a string; the
-# core that starts there then lies within the string.
-_REACH = LENGTH - _CORE + 1
+_LEAST_REACH = 128
 # Texts are hashed in buffers of about this many bytes, longer ones in parts.
 _BUFFER = 1 << 18
 _LOW = np.uint64(0xFFFFFFFF)
@@ -53,21 +51,45 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _string_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of 32 and of 256 bytes, by start."""
-    level, size, grams = _BYTE_CODES[data], 1, None
-    while size < _CORE:
-        level = _mix(level[:-size], level[size:])
-        size *= 2
-        if size == _GRAM:
-            grams = level
-    return grams, level
+@dataclass(frozen=True)
+class _Strings:
+    """How strings of ``length`` bytes are told apart.
+
+    ``core`` is the largest power of two that leaves room for many strings per
+    anchor.  An anchor is the gram of least hash among the first ``reach`` ones
+    of a string; the core that starts there then lies within the string."""
+
+    length: int
+
+    def __post_init__(self) -> None:
+        if self.length < _GRAM + _LEAST_REACH:
+            raise ValueError(f"strings must have {_GRAM + _LEAST_REACH} bytes or more")
+
+    @property
+    def core(self) -> int:
+        return 1 << (self.length - _LEAST_REACH).bit_length() - 1
+
+    @property
+    def reach(self) -> int:
+        return self.length - self.core + 1
 
+    def hashes(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all grams and all cores, by start."""
+        level, size, grams = _BYTE_CODES[data], 1, None
+        while size < self.core:
+            level = _mix(level[:-size], level[size:])
+            size *= 2
+            if size == _GRAM:
+                grams = level
+        return grams, level
 
-def _span_hash(cores: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-    """Hash of strings of 256 to 768 bytes from cores that cover them."""
-    last = start + length - _CORE
-    return _mix(_mix(cores[start], cores[np.minimum(start + _CORE, last)]), cores[last])
+    def span(self, cores: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Hash of strings from one core to a whole run long, from cores that
+        cover them."""
+        last, found = start + length - self.core, cores[start]
+        for at in range(self.core, self.length + self.reach - 1 - self.core, self.core):
+            found = _mix(found, cores[np.minimum(start + at, last)])
+        return _mix(found, cores[last])
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -78,14 +100,14 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - size)], x[width - size :])
 
 
-def _buffers(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _buffers(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Joined parts of texts: (bytes, each part's text number, its offset in
     that text, its end in the buffer).  Parts of one text overlap so that each
     string start lies in exactly one part."""
     parts, size = [], 0
     for i, text in enumerate(texts):
-        for at in range(0, len(text) - LENGTH + 1, _BUFFER):
-            part = text[at : at + _BUFFER + LENGTH - 1]
+        for at in range(0, len(text) - length + 1, _BUFFER):
+            part = text[at : at + _BUFFER + length - 1]
             parts.append((i, at, part))
             size += len(part)
             if size >= _BUFFER:
@@ -100,61 +122,71 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(b"".join(data), np.uint8), np.array(numbers), np.array(offsets), np.cumsum([len(x) for x in data])
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(strings: _Strings) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Runs of string starts with the same anchor; ``lead`` is the distance
     from the first start to the anchor."""
-    for batch in batches:
-        for data, numbers, offsets, ends in _buffers(batch.column("body").to_pylist()):
-            grams, cores = _string_hashes(data)
-            places = np.arange(len(grams), dtype=np.uint64)
-            anchor = (_sliding_min(grams & ~_LOW | places, _REACH) & _LOW).astype(np.int64)[: len(data) - LENGTH + 1]
-            part = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[: len(anchor)]
-            inside = np.arange(len(anchor)) + LENGTH <= ends[part]
-            new = np.diff(anchor, prepend=-1) != 0
-            new[1:] |= inside[1:] & ~inside[:-1]
-            first = np.flatnonzero(new & inside)
-            stop = np.flatnonzero(np.append(new[1:] | ~inside[1:], True) & inside) + 1
-            part, count, lead = part[first], stop - first, anchor[first] - first
-            begin = np.append(0, ends[:-1])[part]
-            whole = _mix(_span_hash(cores, first, count - 1 + LENGTH), (lead * 1024 + count).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row").take(pa.array(numbers[part])), pa.array(first - begin + offsets[part]), pa.array(count.astype(np.int32)),
-                    pa.array(lead.astype(np.int32)), pa.array(cores[anchor[first]].view(np.int64)), pa.array(whole.view(np.int64)),
-                ],
-                names=["row", "start", "n", "lead", "core", "whole"],
-            )
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    length = strings.length
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, numbers, offsets, ends in _buffers(batch.column("body").to_pylist(), length):
+                grams, cores = strings.hashes(data)
+                places = np.arange(len(grams), dtype=np.uint64)
+                anchor = (_sliding_min(grams & ~_LOW | places, strings.reach) & _LOW).astype(np.int64)[: len(data) - length + 1]
+                part = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[: len(anchor)]
+                inside = np.arange(len(anchor)) + length <= ends[part]
+                new = np.diff(anchor, prepend=-1) != 0
+                new[1:] |= inside[1:] & ~inside[:-1]
+                first = np.flatnonzero(new & inside)
+                stop = np.flatnonzero(np.append(new[1:] | ~inside[1:], True) & inside) + 1
+                part, count, lead = part[first], stop - first, anchor[first] - first
+                begin = np.append(0, ends[:-1])[part]
+                whole = _mix(strings.span(cores, first, count - 1 + length), (lead * 1024 + count).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("row").take(pa.array(numbers[part])), pa.array(first - begin + offsets[part]), pa.array(count.astype(np.int32)),
+                        pa.array(lead.astype(np.int32)), pa.array(cores[anchor[first]].view(np.int64)), pa.array(whole.view(np.int64)),
+                    ],
+                    names=["row", "start", "n", "lead", "core", "whole"],
+                )
+
+    return find
+
+
+def _blocks(strings: _Strings) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Runs cut into blocks of up to eight strings, at equal distances from
     the anchor, with the hash of every string."""
-    for batch in batches:
-        bodies, runs = batch.column("body").to_pylist(), batch.column("runs").to_pylist()
-        each = [(i, r["start"], r["n"], r["lead"], r["asked"]) for i, found in enumerate(runs) for r in found]
-        for at in range(0, len(each), 500):
-            row, start, n, lead, asked = (np.array(x) for x in zip(*each[at : at + 500], strict=True))
-            # From the last block's far end, which can lie before the run's start, to the end of its last string.
-            stretches = [bodies[i][s : s + k - 1 + LENGTH] for i, s, k in zip(row, start, n, strict=True)]
-            begin = np.cumsum([0, *(len(x) for x in stretches)])[:-1]
-            cores = _string_hashes(np.frombuffer(b"".join(stretches), np.uint8))[1]
-            run = np.repeat(np.arange(len(n)), n)
-            step = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-            place, distance = begin[run] + step, lead[run] - step
-            string = _span_hash(cores, place, LENGTH)
-            first = np.flatnonzero((step == 0) | (distance % _BLOCK == _BLOCK - 1))
-            count = np.diff(first, append=len(run))
-            near = distance[first] // _BLOCK * _BLOCK  # the block's least distance, also where the run stops short of it
-            core = _mix(_span_hash(cores, place[first] + distance[first] - near, LENGTH - _BLOCK + 1), near.astype(np.uint64))
-            whole = _mix(_span_hash(cores, place[first], count - 1 + LENGTH), (distance[first] * 1024 + count).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row").take(pa.array(row[run[first]])), pa.array(start[run[first]] + step[first]), pa.array(count.astype(np.int32)),
-                    pa.array(asked[run[first]]), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.append(first, len(run)).astype(np.int32)), pa.array(string.view(np.int64))),
-                ],
-                names=["row", "start", "n", "asked", "core", "whole", "strings"],
-            )
+    length = strings.length
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies, runs = batch.column("body").to_pylist(), batch.column("runs").to_pylist()
+            each = [(i, r["start"], r["n"], r["lead"], r["asked"]) for i, found in enumerate(runs) for r in found]
+            for at in range(0, len(each), 500):
+                row, start, n, lead, asked = (np.array(x) for x in zip(*each[at : at + 500], strict=True))
+                # From the last block's far end, which can lie before the run's start, to the end of its last string.
+                stretches = [bodies[i][s : s + k - 1 + length] for i, s, k in zip(row, start, n, strict=True)]
+                begin = np.cumsum([0, *(len(x) for x in stretches)])[:-1]
+                cores = strings.hashes(np.frombuffer(b"".join(stretches), np.uint8))[1]
+                run = np.repeat(np.arange(len(n)), n)
+                step = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+                place, distance = begin[run] + step, lead[run] - step
+                string = strings.span(cores, place, length)
+                first = np.flatnonzero((step == 0) | (distance % _BLOCK == _BLOCK - 1))
+                count = np.diff(first, append=len(run))
+                near = distance[first] // _BLOCK * _BLOCK  # the block's least distance, also where the run stops short of it
+                core = _mix(strings.span(cores, place[first] + distance[first] - near, length - _BLOCK + 1), near.astype(np.uint64))
+                whole = _mix(strings.span(cores, place[first], count - 1 + length), (distance[first] * 1024 + count).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("row").take(pa.array(row[run[first]])), pa.array(start[run[first]] + step[first]), pa.array(count.astype(np.int32)),
+                        pa.array(asked[run[first]]), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.append(first, len(run)).astype(np.int32)), pa.array(string.view(np.int64))),
+                    ],
+                    names=["row", "start", "n", "asked", "core", "whole", "strings"],
+                )
+
+    return cut
 
 
 def _refine(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,9 +196,11 @@ def _refine(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the runs that repeat in full, and those to look at more closely:
     runs found once whose core is found elsewhere, with one example (not
     ``asked``) of each repeated run of the same core."""
-    cores = runs.groupBy("core").agg(F.count("*").alias("found")).filter("found > 1").select("core")
+    # Counts are written before rows are joined to them: a join by itself can
+    # split a core that very many rows share, one that follows a count can't.
+    cores = keep(runs.groupBy("core").agg(F.count("*").alias("found")).filter("found > 1").select("core"), "shared-cores")
     shared = keep(runs.join(cores, "core", "left_semi"), "shared-runs")
-    copies = shared.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("example"))
+    copies = keep(shared.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("example")), "copies")
     counted = keep(shared.join(copies, ["core", "whole"]), "counted-runs")
     single = counted.filter("copies = 1")
     example = counted.filter((F.col("copies") > 1) & (F.struct("row", "start") == F.col("example"))).withColumn("asked", F.lit(False))
@@ -178,17 +212,18 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """The repeated byte ranges of each text of ``docs`` (doc_id, text).
+def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The byte ranges of each text of ``docs`` (doc_id, text) that strings of
+    ``length`` bytes found twice cover.
 
     Returns row (a hash of id and text) and spans, an array of (begin, stop)
     in order, apart from each other; texts without any are left out."""
-    bodies = docs.select(_row_key().alias("row"), F.col("text").cast("binary").alias("body")).filter(F.octet_length("body") >= LENGTH)
-    anchors = keep(bodies.mapInArrow(_anchors, "row long, start long, n int, lead int, core long, whole long"), "anchors")
+    bodies = docs.select(_row_key().alias("row"), F.col("text").cast("binary").alias("body")).filter(F.octet_length("body") >= length)
+    anchors = keep(bodies.mapInArrow(_anchors(_Strings(length)), "row long, start long, n int, lead int, core long, whole long"), "anchors")
     in_full, unsettled = _refine(anchors.withColumn("asked", F.lit(True)))
     runs = unsettled.groupBy("row").agg(F.collect_list(F.struct("start", "n", "lead", "asked")).alias("runs"))
     blocks = keep(
-        bodies.join(runs, "row").mapInArrow(_blocks, "row long, start long, n int, asked boolean, core long, whole long, strings array<long>"), "blocks"
+        bodies.join(runs, "row").mapInArrow(_blocks(_Strings(length)), "row long, start long, n int, asked boolean, core long, whole long, strings array<long>"), "blocks"
     )
     blocks_in_full, unsettled = _refine(blocks)
     strings = keep(unsettled.select("row", "start", "asked", F.posexplode("strings").alias("step", "string")), "strings")
@@ -197,7 +232,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     ranges = in_full.unionByName(blocks_in_full, allowMissingColumns=True).select("row", F.col("start").alias("begin"), "n").unionByName(one_by_one)
     return (
         ranges.groupBy("row")
-        .agg(F.array_sort(F.collect_set(F.struct("begin", (F.col("begin") + F.col("n") - 1 + LENGTH).alias("stop")))).alias("found"))
+        .agg(F.array_sort(F.collect_set(F.struct("begin", (F.col("begin") + F.col("n") - 1 + length).alias("stop")))).alias("found"))
         .select("row", joined_ranges(F.col("found")).alias("spans"))
     )
 
@@ -235,12 +270,12 @@ def without_ranges(body: Column, spans: Column) -> Column:
     )[0]
 
 
-def remove_repeated_text(docs: DataFrame) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """For each row of ``docs`` (doc_id, text and any other columns): ``doc``
     (the row), ``body`` (the text's bytes), ``spans`` (its repeated ranges,
     null if none) and ``kept`` (the bytes that stay)."""
     rows = docs.select(whole_row(docs).alias("doc"), _row_key().alias("row"))
-    found = rows.join(repeated_ranges(docs), "row", "left")
+    found = rows.join(repeated_ranges(docs, length), "row", "left")
     body = F.coalesce("doc.text", F.lit("")).cast("binary")
     return found.select("doc", body.alias("body"), "spans").withColumn(
         "kept", F.when(F.col("spans").isNull(), F.col("body")).otherwise(without_ranges(F.col("body"), F.col("spans")))

@@ -32,15 +32,15 @@ def docs(spark):
     return spark.createDataFrame(rows + [rows[4], (None, texts[5], None, None, None)], DOCS)
 
 
-def test_repeated_text_matches_brute_force(docs):
+@pytest.mark.parametrize("size", [160, 200, repeated_text.LENGTH])
+def test_repeated_text_matches_brute_force(docs, size):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
-    size = repeated_text.LENGTH
     seen = Counter(b[p : p + size] for _, b in rows for p in range(len(b) - size + 1))
     expected = []
     for i, b in rows:
         gone = {q for p in range(len(b) - size + 1) if seen[b[p : p + size]] > 1 for q in range(p, p + size)}
         expected.append((str(i), bytes(x for p, x in enumerate(b) if p not in gone)))
-    found = repeated_text.remove_repeated_text(docs).select("doc.doc_id", "kept").collect()
+    found = repeated_text.remove_repeated_text(docs, size).select("doc.doc_id", "kept").collect()
     assert sorted((str(r.doc_id), bytes(r.kept)) for r in found) == sorted(expected)
 
 
