@@ -15,6 +15,10 @@ from screenflat.llm.queries import labels_to_learn
 from screenflat.llm.storage import keep, read_corpus
 
 
+# Passages of some fifty words: 99 % of all stretches of 51 words are longer.
+REPEATED_BYTES = 200
+
+
 def _with_text(rows: DataFrame, text: Column) -> DataFrame:
     """The rows held in ``doc`` with a new text, and its length if they have one."""
     changed = rows.withColumn("_text", F.when(F.col("doc.text").isNotNull(), text))
@@ -39,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the long passages that occur more than once.
     Characters that a passage covers in part stay."""
-    found = repeated_text.remove_repeated_text(docs)
+    found = repeated_text.remove_repeated_text(docs, REPEATED_BYTES)
     spans = repeated_text.whole_characters(F.col("body"), F.col("spans"))
     rest = repeated_text.without_ranges(F.col("body"), spans).cast("string")
     return _with_text(found, F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(rest))

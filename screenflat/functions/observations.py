@@ -124,13 +124,10 @@ def legacy_first_value(packed: Column, concept: str) -> Column:
 
 
 def legacy_leading_digits(packed: Column, concept: str, spark_type: str) -> Column:
-    """The older numeric reader: when some value of ``concept`` starts with a
-    digit, the leading digits of the first value (``3.7`` gives 3, text gives 0).
-    """
-    first = legacy_first_value(packed, concept)
-    digits = F.regexp_extract(first, r"^[0-9]+", 0)
-    number = F.when(digits == "", F.lit("0")).otherwise(digits)
-    return F.when(packed.rlike(f"!!{concept}=[0-9]"), number.try_cast(spark_type))
+    """The older numeric reader: the digits that the first value of ``concept``
+    starts with (``3.7`` gives 3, text gives NULL)."""
+    digits = F.regexp_extract(legacy_first_value(packed, concept), r"^[0-9]+", 0)
+    return F.nullif(digits, F.lit("")).try_cast(spark_type)
 
 
 # The entry pattern for engines without look-ahead (DuckDB's RE2): it consumes

@@ -83,7 +83,9 @@ def coded_sql(rule: FieldRule, values: str) -> str:
     """The code of the first answer rule that matches the concept's values."""
     branches = []
     for answer, code in rule.answers:
-        if rule.prefix_match:
+        if rule.anywhere:
+            cond = f"contains(obs, {sql_text(f'!!{rule.concept}={answer}!!')})"
+        elif rule.prefix_match:
             cond = f"exists({values}, e -> startswith(e, {sql_text(answer)}))"
         else:
             cond = f"array_contains({values}, {sql_text(answer)})"
@@ -98,9 +100,7 @@ def legacy_first_sql(concept: str) -> str:
 
 
 def legacy_digits_sql(concept: str, spark_type: str) -> str:
-    digits = f"regexp_extract({legacy_first_sql(concept)}, '^[0-9]+', 0)"
-    number = f"CASE WHEN {digits} = '' THEN '0' ELSE {digits} END"
-    return f"CASE WHEN obs RLIKE {sql_text('!!' + concept + '=[0-9]')} THEN try_cast({number} AS {spark_type}) END"
+    return f"try_cast(nullif(regexp_extract({legacy_first_sql(concept)}, '^[0-9]+', 0), '') AS {spark_type})"
 
 
 def _values_col(concept: str) -> str:
@@ -214,7 +214,7 @@ def decode_fields(
     for r in rule_list:
         forms = set(r.forms) if r.forms is not None else None
         reads = []
-        if r.kind in (VALUES, CODED):
+        if r.kind in (VALUES, CODED) and not r.anywhere:
             reads.append((value_forms, r.read_concept or r.concept))
         if r.kind == TIMES:
             reads.append((time_forms, r.read_concept or r.concept))

@@ -50,6 +50,9 @@ class FieldRule:
     when_answer: str | None = None
     # Coded rules match an answer prefix rather than the whole entry.
     prefix_match: bool = False
+    # Coded rules look for the answer in the packed string itself, so one quoted
+    # inside a note counts too.
+    anywhere: bool = False
 
 
 def _f(column, type_, forms, concept, kind, answers=(), **kw) -> FieldRule:
@@ -79,7 +82,7 @@ def digits(column, type_, concept) -> FieldRule:
 
 
 def legacy_coded(column, concept, answers) -> FieldRule:
-    return _f(column, INT, None, concept, CODED, answers)
+    return _f(column, INT, None, concept, CODED, answers, anywhere=True)
 
 
 # Answer→code pairs in the order they are tried: (answer id, code).

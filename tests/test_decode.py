@@ -68,6 +68,16 @@ def test_numbers_dates_and_text(spark):
     assert legacy[3]["via_assessment_notes"] == "a"
 
 
+def test_legacy_rules_read_the_packed_string(spark):
+    rows = [
+        (1, 69, "!!5624=none!! ## !!5624=3!!", None),  # only the first value counts
+        (2, 69, "!!1915=told that !!6709=703!! before!!", None),  # an answer quoted in a note
+    ]
+    got = decode(spark, rows, "legacy")
+    assert got[1]["gravida"] is None and got[2]["hiv_status"] == 2
+    assert decode(spark, rows)[2]["hiv_status"] is None
+
+
 def test_form_scope_and_prefix_rules(spark):
     rows = [(1, 70, "!!7484=11150!! ## !!6709=703!!", None)]
     assert decode(spark, rows, "form_scoped")[1]["dysplasia_cervix_impression"] == 1

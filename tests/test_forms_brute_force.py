@@ -181,11 +181,13 @@ def decode_any(rule, obs, times, form):
         text = legacy_first(obs, rule.concept)
         return parse_dt(text) if rule.type == DT else text
     if rule.kind == DIGITS:
-        if obs is None or not re.search(f"!!{rule.concept}=[0-9]", obs):
+        m = re.match(r"[0-9]+", legacy_first(obs, rule.concept) or "")
+        if not m:
             return None
-        m = re.match(r"[0-9]+", legacy_first(obs, rule.concept))
-        number = int(m.group(0)) if m else 0
+        number = int(m.group(0))
         return float(number) if rule.type == "float" else number
+    if rule.anywhere:
+        return next((code for answer, code in rule.answers if f"!!{rule.concept}={answer}!!" in (obs or "")), None)
     es, ts = entries(obs), entries(times)
     if es is None:
         return None
