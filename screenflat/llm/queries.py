@@ -29,6 +29,8 @@ def repeated_text_removal(spark: SparkSession, root: str) -> DataFrame:
         removed.cast("long").alias("n_removed"),
         F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        # A cut can fall within a character.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

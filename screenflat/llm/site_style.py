@@ -9,11 +9,14 @@ entropies, in units of the host's pages).  Branches of low importance are
 removed from every page, together with what tags declare to be menus, headers,
 footers, sidebars or forms.
 
-Names (class, id, role) that speak of sidebars, adverts, comments and the like
-halve the importance of a branch, but remove nothing by themselves: the same
-words stand in names such as "no-sidebar" or "comments-open".  So comments that
-differ from page to page stay.  Names on or around ``article`` and ``main``, and
-on ``html`` and ``body``, say nothing about the text inside.
+An element that a whole name (class, id or role) calls a sidebar, advert,
+comments and the like is removed with all it holds, on hosts of any size, unless
+it holds an ``article`` or ``main`` or, on pages without these, most of the text.
+An ``article`` so named is itself such an element, as single comments often are.
+Headings are exempt: their ids name their topic.  Where such a word is only part of a
+name, as in "no-sidebar" or "comments-open", it halves the importance of a branch
+and removes nothing by itself.  Names on ``html`` and ``body`` say nothing about
+the text inside.
 
 A branch can mix both kinds, such as the paragraphs of an article and a note
 below each of them.  So a single text of a branch is removed too if at least
@@ -26,7 +29,7 @@ If a page has an ``article`` or ``main``, nothing outside it is text.  Pages wit
 equal blocks count as one page: copies of an article do not make it a template.
 
 Defined cases: a null or blank page has no text; a host of fewer than
-``LEAST_PAGES`` pages goes by tags alone; pages without a host form
+``LEAST_PAGES`` pages goes by tags and names alone; pages without a host form
 one; if all text of a page is of low importance, it stays.
 """
 
@@ -38,6 +41,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +72,9 @@ _NOISE_WORDS = frozenset(
     "footer gdpr login menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose texts often recur as content.
-_PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption".split())
+_PARTS = _HEADINGS | frozenset("li dt dd td th caption".split())
 # Start tags that end an open element of the same kind.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _WORD = re.compile(r"[a-z]+")
@@ -77,14 +82,33 @@ _DIGITS = re.compile(r"\d+")
 
 
 class _Page(HTMLParser):
-    """Blocks of text in page order: (branch, text, noise, named, main, plain, part)."""
+    """Blocks of text in page order: (branch, text, noise, named, main, plain, part, aside)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, bool, bool, bool, bool, bool]] = []
+        self.blocks: list[tuple[int, str, bool, bool, bool, bool, bool, int]] = []
         self._text: list[str] = []
-        # Of each open element: tag, branch, noise, named as such, inside main text, no classes since there, inside one of _PARTS.
-        self._open: list[tuple[str, str, bool, bool, bool, bool, bool]] = [("", "", False, False, False, False, False)]
+        # Of each open element: tag, hash of its branch, noise, named as such, inside main text, no classes since there, inside one of _PARTS,
+        # number of the innermost element that a name sets aside.
+        self._open: list[tuple[str, int, bool, bool, bool, bool, bool, int]] = [("", 0, False, False, False, False, False, 0)]
+        # Of each element set aside (0: the page): the one around it, and whether it holds main text.
+        self._asides: list[tuple[int, bool]] = [(0, False)]
+
+    def removed(self) -> list[bool]:
+        """Whether each element set aside is removed."""
+        sizes = [0] * len(self._asides)
+        for b in self.blocks:
+            sizes[b[7]] += 0 if b[2] else len(b[1])
+        holds = [main for _, main in self._asides]
+        for k in range(len(sizes) - 1, 0, -1):  # inner ones first
+            around = self._asides[k][0]
+            sizes[around] += sizes[k]
+            holds[around] |= holds[k]
+        found = [False]
+        for k in range(1, len(sizes)):
+            most = not holds[0] and 2 * sizes[k] > sizes[0]
+            found.append(found[self._asides[k][0]] or not (holds[k] or most))
+        return found
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -108,22 +132,27 @@ class _Page(HTMLParser):
                     break
         if tag in _VOID:
             return
-        _, branch, noise, named, main, plain, part = self._open[-1]
+        _, branch, noise, named, main, plain, part, aside = self._open[-1]
         names = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
         label = " ".join(names.get(k, "") for k in ("class", "id", "role"))
         noise = noise or tag in _NEVER_TEXT or tag == "header" and not main or "hidden" in names
         named = named or not _NOISE_WORDS.isdisjoint(_WORD.findall(label))
+        apart = tag not in _HEADINGS and not _NOISE_WORDS.isdisjoint(label.split())
         if tag in ("html", "body"):
-            named = False
-        if tag in ("article", "main") or names.get("role") == "main":
+            named = apart = False
+        if apart:
+            self._asides.append((aside, False))
+            aside = len(self._asides) - 1
+        if (tag in ("article", "main") or names.get("role") == "main") and not apart:
+            self._asides[aside] = (self._asides[aside][0], True)
             main = plain = True
             named = part = False
         elif label.strip():
             plain = False
         part = part or tag in _PARTS
         if block or label.strip():
-            branch = f"{branch}/{tag}" + (f".{_DIGITS.sub('0', label.strip())}" if label.strip() else "")
-        self._open.append((tag, branch, noise, named, main, plain, part))
+            branch = xxhash.xxh64_intdigest(f"{branch}/{tag}.{_DIGITS.sub('0', label.strip())}") >> 1
+        self._open.append((tag, branch, noise, named, main, plain, part, aside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -145,7 +174,7 @@ class _Page(HTMLParser):
         self._text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool, bool]]:
+def page_blocks(html: str | None) -> list[tuple[int, str, bool, bool, bool]]:
     """The blocks of a page that can be main text: (branch, text, named, part,
     settled).  Parts are headings, list items and cells; settled ones are those
     of an article, without names."""
@@ -153,18 +182,19 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool, bool]]:
     page.feed(html or "")
     page.close()
     page._end_block()
-    found = [b for b in page.blocks if not b[2]]
+    removed = page.removed()
+    found = [b for b in page.blocks if not (b[2] or removed[b[7]])]
     if any(b[4] for b in found):
         found = [b for b in found if b[4]]
-    return [(branch, text, named, part, part and plain) for branch, text, _, named, _, plain, part in found]
+    return [(branch, text, named, part, part and plain) for branch, text, _, named, _, plain, part, _ in found]
 
 
-_BLOCK = "struct<branch: string, text: string, named: boolean, part: boolean, settled: boolean, alike: int>"
+_BLOCK = "struct<branch: long, text: string, named: boolean, part: boolean, settled: boolean, alike: int>"
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     flags = [(name, pa.bool_()) for name in ("named", "part", "settled")]
-    kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string()), *flags, ("alike", pa.int32())]))
+    kind = pa.list_(pa.struct([("branch", pa.int64()), ("text", pa.string()), *flags, ("alike", pa.int32())]))
     for batch in batches:
         rows = []
         for html in batch.column("html").to_pylist():

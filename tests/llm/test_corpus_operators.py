@@ -171,7 +171,7 @@ def test_names_alone_remove_no_main_text(spark, pages):
         "<div class=sidebar>Latest</div></body>"
     )
     found = _main_texts(spark, [page.format(i) for i in range(pages)])
-    assert found[1] == ("Finding 1\nStory 1" if pages == 8 else "Logo\nFinding 1\nStory 1\nLatest")
+    assert found[1] == ("Finding 1\nStory 1" if pages == 8 else "Logo\nFinding 1\nStory 1")
     inside = "<div class=search><article class='post comments-open'><h2 id=share>Finding {0}</h2><p>Story {0}</p></article></div>"
     assert _main_texts(spark, [inside.format(i) for i in range(pages)])[1] == "Finding 1\nStory 1"
 
@@ -182,3 +182,24 @@ def test_notes_repeated_in_articles_are_template_but_copies_are_not(spark):
     found = _main_texts(spark, [page.format(i) for i in range(8)] + [copy.format(i) for i in range(30)])
     assert found[3] == "Head 3\nStory 3\nDetails\nMore 3\nyes"
     assert {found[i] for i in range(8, 38)} == {"Copied\nSame story\nSame end"}
+
+
+@pytest.mark.parametrize("pages", [2, 8])
+def test_comments_adverts_and_sidebars_go_by_their_names(spark, pages):
+    around = "<div class='widget sidebar'>Side {0}</div><article class='post comments-open'><h1>Head {0}</h1><div class=ad>Buy {0}</div><p>Story {0}</p>{1}</article>"
+    comments = "<section id=comments><article class=comment><p>I, reader {0}, say a lot more than the story does.</p></article></section>"
+    assert _main_texts(spark, [around.format(i, comments.format(i)) for i in range(pages)])[1] == "Head 1\nStory 1"
+    plain = "<div class=no-sidebar><p>Story {0} is longer than the rest.</p></div><div class=comments><p>Nice {0}</p></div>"
+    assert _main_texts(spark, [plain.format(i) for i in range(pages)])[1] == "Story 1 is longer than the rest."
+    # A name around most of a page without an article can't be meant for the text.
+    whole = "<div class=widget><p>Story {0} is longer than the rest.</p></div><p>End {0}</p>"
+    assert _main_texts(spark, [whole.format(i) for i in range(pages)])[1] == "Story 1 is longer than the rest.\nEnd 1"
+
+
+def test_deeply_nested_pages_take_little_memory():
+    import tracemalloc
+
+    tracemalloc.start()
+    found = site_style.page_blocks("<div class=box>" * 20_000 + "Text")
+    assert [b[1] for b in found] == ["Text"] and tracemalloc.get_traced_memory()[1] < 30e6
+    tracemalloc.stop()
