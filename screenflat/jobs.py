@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenflat.operators import cohorts as co
 from screenflat.operators.rules import DYSPLASIA_FORM, PATHOLOGY_FORM, SCREENING_FORM
-from screenflat.plans import care, incremental, lookups, observations, orders, quality, reports, timelines, versions
+from screenflat.plans import care, incremental, indicators, lookups, observations, orders, quality, reports, timelines, versions
 from screenflat.plans.flatten import flatten_encounters, gathered_fields
 from screenflat.plans.published import PublishedTable, Run
 from screenflat.session import new_run_dir
@@ -216,15 +216,20 @@ def changed_patients(spark: SparkSession, root: str, version: str = co.TABLE_VER
 def changed_patients_stream(
     spark: SparkSession, root: str, watermark: dt.datetime = SYNC_CUTOFF, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the streaming change detection until its sources are drained."""
+    """Run the streaming change detection until its sources are drained: one
+    stream writes each patient's id once, the other keeps the first changes."""
     run = new_run_dir(spark, "changed_patients_stream")
-    sink, checkpoint = os.path.join(run, "sink"), os.path.join(run, "checkpoint")
     paths = {name: stream_source(spark, root, name) for name in ("flat_obs", "flat_lab_obs", "flat_orders")}
-    query = feeds.start_changed_patients_stream(
-        spark, paths, read_table(spark, root, "person_attribute"), watermark, sink, checkpoint, max_files_per_trigger
-    )
-    query.awaitTermination()
-    return feeds.read_changed_patients(spark, sink)
+    starts = {"ids": feeds.start_changed_ids_stream, "first-changes": feeds.start_changed_patients_stream}
+    tests = read_table(spark, root, "person_attribute")
+    streams = [
+        start(spark, paths, tests, watermark, os.path.join(run, name), os.path.join(run, f"{name}-checkpoint"), max_files_per_trigger)
+        for name, start in starts.items()
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+    ids = spark.read.schema("person_id bigint").parquet(os.path.join(run, "ids"))
+    return ids.join(feeds.read_changed_patients(spark, os.path.join(run, "first-changes")), "person_id")
 
 
 def run_log_append(
@@ -321,6 +326,22 @@ def positive_via_care_cascade(spark: SparkSession, root: str) -> DataFrame:
     return care.positive_via_care_cascade(_flat(spark, root))
 
 
+def screening_indicator_report(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.screening_indicator_report(_flat(spark, root), read_table(spark, root, "person"))
+
+
+def biopsy_vs_prior_findings(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.biopsy_vs_prior_findings(_flat(spark, root))
+
+
+def time_to_treatment_curve(spark: SparkSession, root: str, until: dt.date = AS_OF) -> DataFrame:
+    return indicators.time_to_treatment_curve(_flat(spark, root), until)
+
+
+def screening_nowcast(spark: SparkSession, root: str, until: dt.date = AS_OF) -> DataFrame:
+    return indicators.screening_nowcast(_flat(spark, root), read_table(spark, root, "flat_obs"), until)
+
+
 # --- orders and results -------------------------------------------------------
 
 

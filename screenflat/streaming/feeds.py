@@ -59,25 +59,15 @@ def start_observation_entries_stream(
     return writer.start(sink)
 
 
-def start_changed_patients_stream(
+def _stamps_after(
     spark: SparkSession,
     sources: dict[str, tuple[str, str]],
     person_attribute: DataFrame,
     watermark: dt.datetime,
-    sink: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Detect changed patients from the appended rows of the observation, lab
-    and order tables; ``sources`` maps each table to (folder, file glob).
-
-    A patient is kept once a row stamped strictly after ``watermark`` arrives;
-    ``first_change`` is the smallest such stamp seen so far.  Each micro-batch
-    writes the patients whose first change appeared or moved earlier to a
-    folder of its own; ``read_changed_patients`` reduces them to one row per
-    patient, so a replayed batch changes nothing.
-    """
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    """A stream of (person_id, max_date_created) with the appended rows stamped
+    strictly after ``watermark``, without test patients."""
     w = instant(watermark)
     streams = []
     for name in ("flat_obs", "flat_lab_obs", "flat_orders"):
@@ -90,7 +80,50 @@ def start_changed_patients_stream(
     changes = streams[0].unionByName(streams[1]).unionByName(streams[2])
     # Test patients are a static table; a left join with a NULL test keeps the rest.
     tests = test_patient_ids(person_attribute).select("person_id", F.lit(True).alias("_test"))
-    kept = changes.join(tests, "person_id", "left").where(F.col("_test").isNull())
+    return changes.join(tests, "person_id", "left").where(F.col("_test").isNull()).drop("_test")
+
+
+def start_changed_ids_stream(
+    spark: SparkSession,
+    sources: dict[str, tuple[str, str]],
+    person_attribute: DataFrame,
+    watermark: dt.datetime,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append each changed patient's id to the Parquet folder ``sink`` once,
+    in the batch of the first row stamped after ``watermark``.
+
+    The ids written so far are the stream's state, and the file sink commits
+    each batch once, so a restart writes no id again."""
+    ids = _stamps_after(spark, sources, person_attribute, watermark, max_files_per_trigger).select("person_id")
+    writer = ids.dropDuplicates(["person_id"]).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(sink)
+
+
+def start_changed_patients_stream(
+    spark: SparkSession,
+    sources: dict[str, tuple[str, str]],
+    person_attribute: DataFrame,
+    watermark: dt.datetime,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep each changed patient's first change current, from the appended rows
+    of the observation, lab and order tables; ``sources`` maps each table to
+    (folder, file glob).
+
+    ``first_change`` is the smallest stamp strictly after ``watermark`` seen so
+    far.  Each micro-batch writes the patients that had new rows to a folder of
+    its own; ``read_changed_patients`` reduces them to one row per patient, so a
+    replayed batch changes nothing.  ``start_changed_ids_stream`` tells who is new.
+    """
+    kept = _stamps_after(spark, sources, person_attribute, watermark, max_files_per_trigger)
     first = kept.groupBy("person_id").agg(F.min("max_date_created").alias("first_change"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

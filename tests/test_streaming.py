@@ -69,6 +69,13 @@ def test_changed_patients_stream_matches_batch(spark, odd_dir):
         spark, paths, read_table(spark, odd_dir, "person_attribute"), mark, sink, checkpoint, max_files_per_trigger=1
     ).awaitTermination()
     got = feeds.read_changed_patients(spark, sink)
+    # Every id is written once, also when more rows of it arrive after a restart.
+    ids = os.path.join(work, "ids")
+    tests = read_table(spark, odd_dir, "person_attribute")
+    late = {name: (landing, f"{name}-drop000*") for name in paths}
+    for files in (late, paths):
+        feeds.start_changed_ids_stream(spark, files, tests, mark, ids, f"{checkpoint}-ids", max_files_per_trigger=1).awaitTermination()
+    assert _rows(spark.read.parquet(ids), ["person_id"]) == _rows(got, ["person_id"])
     flat_obs = read_table(spark, odd_dir, "flat_obs")
     labs = read_table(spark, odd_dir, "flat_lab_obs")
     orders = read_table(spark, odd_dir, "flat_orders")
