@@ -4,8 +4,9 @@ Fixed patterns find assignments to telling names, access keys and long
 hexadecimal strings.  Other secrets look like nothing but noise: two models of
 which character follows which, one of random strings and one of ordinary
 identifiers, are compared by the log-likelihood ratio of each long string.
-Both are trained from labelled samples; by default what the patterns find is
-random and the other strings of a sample of texts are ordinary.
+Both are trained from labelled samples; by default keys drawn at random and what
+the patterns find are random, while slugs of the texts' words, UUIDs, times and
+grouped numbers are ordinary.
 
 Spans are (kind, begin, stop) in code points, stop exclusive.  Model spans have
 the kind ``random`` and never overlap pattern spans.  Defined cases: a null
@@ -17,7 +18,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenflat.llm.expressions import let
@@ -38,6 +39,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]
 # of either label that training uses at most.
 SAMPLE_TEXTS = 2_000
 SAMPLE_STRINGS = 50_000
+# Keys drawn for training, and as many identifiers of each odd-looking kind.
+DRAWN_STRINGS = 4_000
 # Log-likelihood ratio per character from which a string counts as random.
 LEAST_RATIO = 0.5
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
@@ -72,16 +75,41 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(F.filter(_matches(whole, PATTERNS["assign"], "assign"), long_value), *(_matches(whole, PATTERNS[k], k) for k in ("access", "hex")))
 
 
+def _drawn_strings(spark: SparkSession) -> DataFrame:
+    """string and random: keys in mixed letters, against identifiers that look
+    odd but are ordinary: UUIDs, times, and numbers in groups."""
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    part = lambda start, size: F.substring("digest", start, size)
+    digits = lambda start, size: F.translate(part(start, size), "abcdef", "012345")
+    time = F.timestamp_seconds(F.conv(part(1, 8), 16, 10).cast("long"))
+    ordinary = [
+        F.concat_ws("-", *(part(start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12)))),
+        F.date_format(time, "yyyy-MM-dd'T'HH-mm-ss'Z'"),
+        F.concat_ws("-", F.lit("ISBN-978"), digits(1, 1), digits(2, 2), digits(4, 6), digits(10, 1)),
+    ]
+    keys = F.substring(F.base64(F.unhex("digest")), F.lit(1), F.lit(20) + (F.col("id") % 20).cast("int"))
+    labelled = [F.struct(keys.alias("string"), F.lit(1).alias("random")), *(F.struct(x.alias("string"), F.lit(0).alias("random")) for x in ordinary)]
+    return spark.range(DRAWN_STRINGS).withColumn("digest", digest).select(F.inline(F.array(*labelled)))
+
+
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """string and random (1 or 0), a training sample from ``docs.text``."""
+    """string and random (1 or 0), a training sample: values and keys that the
+    patterns find in ``docs.text``, slugs of the texts' own words, and drawn
+    strings of either kind.  Hexadecimal secrets are left to their pattern, as
+    their characters are those of ordinary ids."""
     value = lambda m: F.when(m["kind"] == "assign", F.regexp_extract(m["string"], _VALUE_AT_END, 1)).otherwise(m["string"])
-    secrets = docs.select(F.explode(F.transform(pattern_spans(F.col("text")), value)).alias("string")).filter(F.length("string") >= 16)
+    secrets = docs.select(F.explode(F.transform(pattern_spans(F.col("text")), value)).alias("string"))
+    secrets = secrets.filter((F.length("string") >= 16) & ~F.col("string").rlike("^[0-9a-f]+$"))
     secrets = secrets.distinct().orderBy(F.xxhash64("string"), "string").limit(SAMPLE_STRINGS)
     texts = docs.select(F.xxhash64("text").alias("draw")).orderBy("draw").limit(SAMPLE_TEXTS).agg(F.max("draw").alias("last"))
-    sampled = docs.join(F.broadcast(texts), F.xxhash64("text") <= F.col("last")).select("text")
-    ordinary = sampled.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,15}(?![A-Za-z0-9+/_=-])"), F.lit(0))).alias("string"))
-    ordinary = ordinary.distinct().orderBy(F.xxhash64("string"), "string").limit(SAMPLE_STRINGS)
-    return secrets.withColumn("random", F.lit(1)).unionByName(ordinary.withColumn("random", F.lit(0)))
+    sampled = docs.join(F.broadcast(texts), F.xxhash64("text") <= F.col("last")).select(F.regexp_extract_all("text", F.lit("[A-Za-z0-9]{2,20}"), F.lit(0)).alias("words"))
+    # Four words at a time, with a number at the end of some.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(4))
+    mark = lambda i: F.element_at(F.array(*map(F.lit, "-_/+")), (F.floor(i / 4) % 4 + 1).cast("int"))
+    slug = lambda i: F.concat(F.array_join(F.slice("words", i, 4), "-"), mark(i), (i * 7919 % 2030).cast("string"))
+    slugs = sampled.select(F.explode(F.transform(starts, slug)).alias("string"))
+    slugs = slugs.distinct().orderBy(F.xxhash64("string"), "string").limit(SAMPLE_STRINGS)
+    return secrets.withColumn("random", F.lit(1)).unionByName(slugs.withColumn("random", F.lit(0))).unionByName(_drawn_strings(docs.sparkSession))
 
 
 def _codes(string: Column) -> Column:

@@ -203,3 +203,21 @@ def test_deeply_nested_pages_take_little_memory():
     found = site_style.page_blocks("<div class=box>" * 20_000 + "Text")
     assert [b[1] for b in found] == ["Text"] and tracemalloc.get_traced_memory()[1] < 30e6
     tracemalloc.stop()
+
+
+def test_random_keys_are_told_from_ordinary_identifiers(spark):
+    """All keys and identifiers are made up for the test."""
+    rng, signs = random.Random(11), string.ascii_letters + string.digits
+    hexadecimal = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
+    keys = ["".join(rng.choices(signs, k=rng.randrange(20, 45))) for _ in range(300)]
+    keys = [k for k in keys if any(c.isdigit() for c in k)]
+    ordinary = ["ISBN-978-3-16-148410-0-paperback", "2024-01-01T00-00-00Z-backup", "img/2021/06/river-stone-02-large", "winter_harbour_lamp_2019_final_v2"]
+    ordinary += ["-".join(map(hexadecimal, (8, 4, 4, 4, 12))) for _ in range(200)]
+    ordinary += ["-".join(rng.choices(WORDS, k=4)) + f"-{rng.randrange(3000)}" for _ in range(200)]
+    texts = spark.createDataFrame([(_text(i, 80),) for i in range(50)], "text string")
+    model = secret_scan.train_models(secret_scan.labelled_strings(texts))
+    rows = spark.createDataFrame([(k, 1) for k in keys] + [(o, 0) for o in ordinary], "string string, random int")
+    found = rows.withColumn("noisy", secret_scan.randomness(F.col("string"), model) >= secret_scan.LEAST_RATIO).collect()
+    caught = [r for r in found if r.noisy]
+    assert sum(r.random for r in caught) >= 0.95 * len(keys)
+    assert sum(r.random for r in caught) >= 0.99 * len(caught) and not any(r.noisy for r in found if r.string in ordinary[:4])
