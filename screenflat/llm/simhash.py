@@ -114,10 +114,11 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3, carr
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with one row of each
     near-duplicate group, the one of the smallest id."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(keyed, words, max_distance, carry=("_row",))
+    key = "_" * (1 + max(map(len, docs.columns)))  # longer than any name in docs
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, words, max_distance, carry=(key,))
     # A group without ids goes by its fingerprint.
     group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    stay = groups.groupBy(group.alias("group")).agg(first.alias("first")).select("first._row")
-    return keyed.join(stay, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    stay = groups.groupBy(group.alias("group")).agg(first.alias("first")).select(F.col("first").getField(key).alias(key))
+    return keyed.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -54,8 +54,9 @@ def test_simhash_links_all_close_fingerprints(spark):
 
 
 def test_one_document_of_each_near_copy_group_stays(docs):
+    docs = docs.withColumn("_row", F.lit("clash"))
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and kept.filter("_row != 'clash'").isEmpty()
     groups = simhash.near_duplicates(docs).collect()
     assert kept.count() == len({r.component_id for r in groups})
     assert {r.component_id for r in groups if r.doc_id in (0, 6)} == {0}
