@@ -14,9 +14,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenflat.operators import cohorts as co
-from screenflat.operators.rules import DYSPLASIA_FORM, PATHOLOGY_FORM, SCREENING_FORM
+from screenflat.operators.rules import DYSPLASIA_FORM, PATHOLOGY_FORM, PROGRAMME_FORMS, SCREENING_FORM
 from screenflat.plans import care, incremental, indicators, lookups, observations, orders, quality, reports, timelines, versions
 from screenflat.plans.flatten import flatten_encounters, gathered_fields
 from screenflat.plans.published import PublishedTable, Run
@@ -253,9 +254,10 @@ def run_log_append(
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     s = load_sources(spark, root)
     cohort = co.pending_patients(s.build_queue, s.person_attribute)
-    timeline = timelines.form_encounter_scan(s.flat_obs).select("person_id").unionByName(
-        timelines.lab_timeline_rows(s.flat_lab_obs).select("person_id")
-    )
+    # Copies of an encounter share its id, so ids are enough to count them once.
+    forms = s.flat_obs.where(F.col("encounter_type").isin(list(PROGRAMME_FORMS)))
+    timeline, labs = (rows.select("person_id", "encounter_id").distinct() for rows in (forms, s.flat_lab_obs))
+    timeline = timeline.unionByName(labs)
     written = flatten_encounters(s, as_of=AS_OF, run_ts=RUN_TS, cohort=cohort)
     return incremental.run_counts(s, cohort, timeline, written)
 
