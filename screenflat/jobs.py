@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from screenflat.operators import cohorts as co
 from screenflat.operators.rules import DYSPLASIA_FORM, PATHOLOGY_FORM, PROGRAMME_FORMS, SCREENING_FORM
-from screenflat.plans import care, incremental, indicators, lookups, observations, orders, quality, reports, timelines, versions
+from screenflat.plans import care, incremental, indicators, lookups, observations, orders, quality, reports, research, risk, timelines, versions
 from screenflat.plans.flatten import flatten_encounters, gathered_fields
 from screenflat.plans.published import PublishedTable, Run
 from screenflat.session import new_run_dir
@@ -136,6 +136,10 @@ def unknown_answer_codes(spark: SparkSession, root: str) -> DataFrame:
     return observations.unknown_answer_codes(read_table(spark, root, "flat_obs"))
 
 
+def unread_form_concepts(spark: SparkSession, root: str) -> DataFrame:
+    return observations.unread_form_concepts(read_table(spark, root, "flat_obs"))
+
+
 def observation_entries_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming unpack over the observation table until it is
     drained, and return what the sink received."""
@@ -344,6 +348,23 @@ def screening_nowcast(spark: SparkSession, root: str, until: dt.date = AS_OF) ->
     return indicators.screening_nowcast(_flat(spark, root), read_table(spark, root, "flat_obs"), until)
 
 
+def missed_appointment_risk(
+    spark: SparkSession,
+    root: str,
+    learn_until: dt.datetime = dt.datetime(2022, 1, 1),
+    cutoff: dt.datetime = dt.datetime(2024, 6, 30),
+) -> DataFrame:
+    """The predicted chance of missing each appointment from ``learn_until`` on.
+    The appointments are written first, so the flat table is built once."""
+    path = new_run_dir(spark, "missed_appointment_risk")
+    risk.appointments(_flat(spark, root)).write.parquet(path)
+    return risk.missed_appointment_risk(spark.read.parquet(path), learn_until, cutoff)
+
+
+def research_extract(spark: SparkSession, root: str) -> DataFrame:
+    return research.research_extract(_flat(spark, root))
+
+
 # --- orders and results -------------------------------------------------------
 
 

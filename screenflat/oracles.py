@@ -17,6 +17,7 @@ def reference_sql() -> dict[str, str]:
         "concept_observation_times": observations.CONCEPT_OBSERVATION_TIMES_SQL,
         "screening_method_codes": observations.SCREENING_METHOD_CODES_SQL,
         "encounters_with_observation": observations.ENCOUNTERS_WITH_OBSERVATION_SQL,
+        "unread_form_concepts": observations.UNREAD_FORM_CONCEPTS_SQL,
         "test_patient_ids": cohorts.TEST_PATIENT_IDS_SQL,
         "source_high_water_mark": cohorts.SOURCE_HIGH_WATER_MARK_SQL,
         "last_sync_watermark": cohorts.LAST_SYNC_WATERMARK_SQL,

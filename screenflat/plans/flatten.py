@@ -18,6 +18,7 @@ rows, built as one lazy plan:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from screenflat.functions.dates import age_on
 from screenflat.operators.cohorts import exclude_test_patients, exclude_test_rows, restrict_to_cohort
 from screenflat.operators.decode import decode_fields
-from screenflat.operators.rules import RTC_COLUMN, profile_rules
+from screenflat.operators.rules import RTC_COLUMN, FieldRule, profile_rules
 from screenflat.operators.timeline import (
     DEFAULT_SPLIT_ROWS,
     attach_location,
@@ -127,12 +128,17 @@ def conform_flat_schema(df: DataFrame, profile: str, run_ts: dt.datetime) -> Dat
     return df.withColumn("_run_ts", F.lit(run_ts).cast("timestamp")).selectExpr(*columns)
 
 
+def listed_fields_sql(rules: Iterable[FieldRule]) -> str:
+    """SQL for the rules' fields that are not NULL, as ``column=value`` texts."""
+    present = ", ".join(f"concat('{r.column}=', CAST(`{r.column}` AS STRING))" for r in rules)
+    return f"array_compact(array({present}))"
+
+
 def gathered_fields(flat: DataFrame, profile: str = "current") -> DataFrame:
     """The flat table with its decoded fields in one column: ``form_fields``
     lists those that are not NULL as ``column=value``, in column order."""
-    present = ", ".join(f"concat('{r.column}=', CAST(`{r.column}` AS STRING))" for r in profile_rules(profile))
     return flat.selectExpr(
         *[name for name, _ in HEADER_COLUMNS],
-        f"array_compact(array({present})) AS form_fields",
+        f"{listed_fields_sql(profile_rules(profile))} AS form_fields",
         *[f"{name}{LINK_SUFFIX} AS {name}" for name, _ in LINK_COLUMNS],
     )
