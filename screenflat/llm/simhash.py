@@ -115,7 +115,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3)
     """``docs`` (doc_id, text and any other columns) with one row of each
     near-duplicate group, the one of the smallest id."""
     key = "_" * (1 + max(map(len, docs.columns)))  # longer than any name in docs
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    # Two hashes with different seeds: 128 bits tell billions of rows apart.
+    keyed = docs.withColumn(key, F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "doc_id", "text").alias("b")))
     groups = near_duplicates(keyed, words, max_distance, carry=(key,))
     # A group without ids goes by its fingerprint.
     group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))

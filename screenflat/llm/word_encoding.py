@@ -22,9 +22,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenflat.llm.storage import keep
+
 # Entries of the shared word table, and characters of its longest word: it
 # stays below 50 MB whatever the corpus.
 TABLE_WORDS = 100_000
@@ -88,10 +90,28 @@ class _Encoder:
         return found
 
 
+def _step() -> Column:
+    """A word's count on a scale of eight steps for each doubling."""
+    return F.floor(8 * F.log2("count"))
+
+
+def _least_step(counts: DataFrame) -> int:
+    """The highest step from which on there are enough words for the table.
+    Rarer words then never reach the one task that picks the last words."""
+    found = 0
+    steps = counts.groupBy(_step().alias("step")).agg(F.count("*").alias("n"))
+    for step, n in sorted(steps.collect(), reverse=True):  # at most 504 rows
+        found += n
+        if found >= TABLE_WORDS:
+            return step
+    return 0
+
+
 def word_table(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """word, ids and pieces of the most frequent words of ``docs.text``."""
     words = docs.select(F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word")).filter(f"length(word) between 1 and {TABLE_WORD_LENGTH}")
-    frequent = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(TABLE_WORDS).select("word")
+    counts = keep(words.groupBy("word").count().filter("count > 1"), "word-counts")
+    frequent = counts.filter(_step() >= _least_step(counts)).orderBy(F.desc("count"), "word").limit(TABLE_WORDS).select("word")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(tokenizer_dir)

@@ -90,6 +90,15 @@ def test_word_encoding_equals_the_tokenizer(docs):
         assert r.n_tokens == len(ids) and r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+@pytest.mark.parametrize("size", [1, 4, 50])
+def test_word_table_holds_the_most_frequent_words(spark, monkeypatch, size):
+    monkeypatch.setattr(word_encoding, "TABLE_WORDS", size)
+    text = " ".join(f"w{i}" for i in range(12) for _ in range(12 - i))
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    table = word_encoding.word_table(docs, os.environ["TOKENIZER_DIR"])
+    assert {r.word for r in table.collect()} == {f"w{i}" for i in range(min(size, 11))}
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     files = {"a.bin": [1, 2, 0, 0, 5, 6, 7, 8, 9, 3, 4, 0, 8], "b.bin": [0], "c.bin": []}
     for name, ids in files.items():
