@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from screenflat.operators.ranking import global_row_number, row_number_within
 from screenflat.operators.timeline import link_timeline, timeline_cuts
+from screenflat.plans import observations
 from screenflat.plans.flatten import flatten_encounters
 from screenflat.plans.timelines import rtc_timeline
 from screenflat.sources.tables import load_sources, read_table
@@ -77,3 +78,19 @@ def test_global_row_number_in_ranges(spark):
     ranked = global_row_number(df, "k", "r", bucket_rows=300)
     got = sorted((r["k"], r["r"]) for r in ranked.collect())
     assert got == [(k, k + 1) for k in range(5000)]
+
+
+def test_concept_views_parse_each_packed_string_once(spark):
+    rows = [
+        (1, 69, "!!7=a!! ## !!8=b!! ## !!7=c!!", "!!7=2024-01-02!! ## !!7=2024-01-03!! ## !!9=2024-01-04!!"),
+        (2, 70, "!!7=a!! ## !!99999999999=z!!", None),
+        (3, 147, None, "!!7=2024-01-02!!"),
+        (4, 147, "", ""),
+    ]
+    flat_obs = spark.createDataFrame(rows, "encounter_id bigint, encounter_type int, obs string, obs_datetimes string").withColumn("person_id", F.lit(1))
+    times, values = observations.concept_observation_times(flat_obs), observations.concept_values_per_encounter(flat_obs)
+    found = {(r.encounter_id, r.concept_id): (r.n_times, r.obs_time) for r in times.collect()}
+    assert found == {(1, 7): (2, dt.datetime(2024, 1, 2)), (1, 8): (0, None), (2, 7): (0, None), (2, None): (0, None)}
+    assert {(r.encounter_id, r.concept_id): r.values_joined for r in values.collect()} == {(1, 7): "a ## c", (1, 8): "b", (2, 7): "a", (2, None): "z"}
+    for view, strings in ((times, 2), (values, 1)):
+        assert view._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == strings
