@@ -119,6 +119,15 @@ def test_toxicity_on_held_out_texts():
     assert ((scores >= 0.3) == labels[400:]).mean() > 0.95
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # Sixty words made up for the test mark toxic texts, each in six of them.
+    rows = [(i, _text(i, 20) + (f" {'qxzj'[i // 2 % 4]}{chr(97 + i // 2 % 15) * 3}ubling " if i % 2 else " ") + _text(-i, 5), "en", i % 2) for i in range(720)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"), 90)
+    found = toxicity.score_toxicity(docs, model).select("doc.toxic", "score").collect()
+    assert sum((r.score >= 0.3) == r.toxic for r in found) > 0.9 * len(rows)
+
+
 def test_quality_rejects_what_is_unlike_its_source(spark):
     rows = [(i, _text(i, 150), "en", "s") for i in range(400)] + [(900 + i, " ".join("###$$$%%%" for _ in range(3)) + " &&& ".join(_text(i, 90).split()), "en", "s") for i in range(20)]
     rows += [(1000, None, None, None), (1001, "", "en", "s")]
