@@ -128,6 +128,16 @@ def test_toxicity_learns_from_every_label(spark):
     assert sum((r.score >= 0.3) == r.toxic for r in found) > 0.9 * len(rows)
 
 
+def test_toxicity_shuffles_labelled_texts_once(spark):
+    docs = spark.createDataFrame([(i, _text(i, 20), i % 2) for i in range(60)], "doc_id long, text string, toxic int")
+    dealt = toxicity._dealt(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), 3)
+    shares = dealt.groupBy("share").applyInArrow(lambda t: t.select(["share"]).slice(0, 1), "share long")
+    plan = shares._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+    assert shares.count() == 3
+    dealt.unpersist()
+
+
 def test_quality_rejects_what_is_unlike_its_source(spark):
     rows = [(i, _text(i, 150), "en", "s") for i in range(400)] + [(900 + i, " ".join("###$$$%%%" for _ in range(3)) + " &&& ".join(_text(i, 90).split()), "en", "s") for i in range(20)]
     rows += [(1000, None, None, None), (1001, "", "en", "s")]
