@@ -96,7 +96,12 @@ def linked_timeline(
         cohort = exclude_test_patients(cohort.select("person_id"), sources.person_attribute)
         forms, labs = restrict_to_cohort(forms, cohort), restrict_to_cohort(labs, cohort)
     decoded = decode_fields(spread_for_cpu_work(forms, scan=sources.flat_obs), profile)
-    return link_timeline(union_timeline(decoded, labs), rtc, split_rows, people=people, slim=slim)
+    # The links don't read the other fields, which travel as one column.
+    timeline = union_timeline(decoded, labs)
+    fields = [r.column for r in profile_rules(profile) if r.column != rtc]
+    packed = timeline.select(*(c for c in timeline.columns if c not in fields), F.struct(*fields).alias("fields"))
+    linked = link_timeline(packed, rtc, split_rows, people=people, slim=slim)
+    return linked.select(*(c for c in linked.columns if c != "fields"), "fields.*")
 
 
 def flatten_encounters(

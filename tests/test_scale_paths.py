@@ -35,6 +35,17 @@ def test_split_timeline_equals_plain(spark, odd_dir):
     assert _sorted(plain, LINK_COLS) == _sorted(split, LINK_COLS)
 
 
+def test_fields_travel_as_one_column(spark, odd_dir):
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    flat = flatten_encounters(load_sources(spark, odd_dir))
+    widths = [n.output().size() for n in nodes(flat._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Window"]
+    assert widths and max(widths) < 40 < len(flat.columns)
+
+
 def test_one_day_of_one_patient_is_cut(spark):
     """Made-up visits of one shared record, all at the same minute or near it."""
     sources = make_sources(
