@@ -9,6 +9,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from screenflat.operators.decode import decode_fields
+from screenflat.operators.rules import CODED, profile_rules
 from screenflat.plans.flatten import flatten_encounters
 from screenflat.sources.tables import load_sources
 
@@ -47,3 +49,9 @@ def test_flat_table_ignores_input_order(spark, smoke_dir):
         return sorted(tuple(r) for r in df.collect())
 
     assert content(flatten_encounters(shuffled, run_ts=RUN)) == content(flatten_encounters(sources, run_ts=RUN))
+
+
+def test_coded_fields_do_not_go_through_the_entries_one_by_one(spark, smoke_dir):
+    coded = [r for r in profile_rules("current") if r.kind == CODED][:2]
+    plan = _plan(decode_fields(load_sources(spark, smoke_dir).flat_obs, coded, keep=["encounter_id"]))
+    assert "array_contains" in plan and "lambda" not in plan
