@@ -95,7 +95,8 @@ def table_diff(primary: DataFrame, shadow: DataFrame, ignore: tuple[str, ...] =
     cols = [c for c in shadow.columns if c not in ignore and c != "encounter_id"]
     p = primary.select("encounter_id", F.struct(*cols).alias("_p"))
     s = shadow.select("encounter_id", F.struct(*cols).alias("_s"))
-    joined = p.join(s, "encounter_id", "full_outer")
+    # Whole rows are compared first: column by column only those that differ.
+    joined = p.join(s, "encounter_id", "full_outer").where(~F.col("_p").eqNullSafe(F.col("_s")))
     differs = [F.when(~F.col("_p")[c].eqNullSafe(F.col("_s")[c]), F.lit(c)) for c in cols]
     changed = F.filter(F.array(*differs), lambda x: x.isNotNull())
     side = (
@@ -103,10 +104,9 @@ def table_diff(primary: DataFrame, shadow: DataFrame, ignore: tuple[str, ...] =
         .when(F.col("_p").isNull(), F.lit("shadow_only"))
         .otherwise(F.lit("changed"))
     )
-    out = joined.select(
+    return joined.select(
         "encounter_id",
         F.coalesce(F.col("_s")["person_id"], F.col("_p")["person_id"]).alias("person_id"),
         side.alias("side"),
         F.when(side == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     )
-    return out.where((F.col("side") != "changed") | (F.size("changed_columns") > 0))
