@@ -10,7 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from screenflat.operators.decode import decode_fields
-from screenflat.operators.rules import CODED, profile_rules
+from screenflat.operators.rules import CODED, STR, VALUES, profile_rules
 from screenflat.plans.flatten import flatten_encounters
 from screenflat.sources.tables import load_sources
 
@@ -55,3 +55,9 @@ def test_coded_fields_do_not_go_through_the_entries_one_by_one(spark, smoke_dir)
     coded = [r for r in profile_rules("current") if r.kind == CODED][:2]
     plan = _plan(decode_fields(load_sources(spark, smoke_dir).flat_obs, coded, keep=["encounter_id"]))
     assert "array_contains" in plan and "lambda" not in plan
+
+
+def test_numbers_and_dates_find_their_first_value_without_listing_all(spark, smoke_dir):
+    typed = [r for r in profile_rules("current") if r.kind == VALUES and r.type != STR][:4]
+    plan = _plan(decode_fields(load_sources(spark, smoke_dir).flat_obs, typed, keep=["encounter_id"]))
+    assert "array_position" in plan and "filter(" not in plan and "Contains(" not in plan
